@@ -269,7 +269,7 @@ def calendar_key(
 
 def point_in_time_users(listens: DataFrame, users: DataFrame) -> DataFrame:
     """Each listen with every user version valid on its UTC day."""
-    view = listen_view(listens).withColumn("_day", F.to_date("ts"))
+    view = listen_view(listens).select("userId", "ts").withColumn("_day", F.to_date("ts"))
     matches = user_day_matches(view, users, day="_day")
     joined = view.join(matches, ["userId", "_day"], "left")
     return joined.select("userId", "ts", "userKey", "level", "rowActivationDate")

@@ -1,0 +1,51 @@
+"""Reference SQL (DuckDB dialect) for the warehouse queries whose result can
+be stated as plain SQL over the input tables, registered as views under
+their names.  The Spark jobs are checked against these.
+"""
+
+from __future__ import annotations
+
+from cadence.plans import load_sql
+
+
+def _with(*blocks: str) -> str:
+    return "WITH " + ",\n".join(load_sql(b).strip() for b in blocks) + "\n"
+
+
+_USERS = ("user_history",)
+_DIMS = ("user_history", "dimensions")
+_STAR = ("user_history", "dimensions", "star_schema")
+
+_SELECTS = {
+    "change_flags": (_USERS, "SELECT userId, firstName, lastName, gender, registration, level, ts, changed FROM runs"),
+    "run_ids": (_USERS, "SELECT userId, firstName, lastName, gender, registration, level, ts, changed, run FROM runs"),
+    "scd2_history": (_USERS, "SELECT * FROM history"),
+    "first_seen": (_USERS, "SELECT * FROM opens"),
+    "dim_users": (_USERS, "SELECT * FROM dim_users"),
+    "current_users": (_USERS, "SELECT * FROM dim_users WHERE currentRow = 1"),
+    "dim_users_timestamp_grain": (_USERS, "SELECT * FROM dim_users_timestamp_grain"),
+    "dim_artists": (_DIMS, "SELECT * FROM dim_artists"),
+    "dim_artists_by_clean_name": (_DIMS, "SELECT * FROM dim_artists_by_clean_name"),
+    "dim_songs": (_DIMS, "SELECT * FROM dim_songs"),
+    "dim_location": (_DIMS, "SELECT * FROM dim_location"),
+    "dim_location_trimmed_codes": (_DIMS, "SELECT * FROM dim_location_trimmed_codes"),
+    "dim_user_agents": (_DIMS, "SELECT * FROM dim_user_agents"),
+    "surrogate_keys": (_DIMS, "SELECT * FROM surrogate_keys"),
+    "lookup_with_default": (_DIMS, "SELECT * FROM state_lookup"),
+    "clean_names": (_DIMS, "SELECT * FROM clean_names"),
+    "point_in_time_join": (_STAR, "SELECT * FROM point_in_time"),
+    "fact_streams": (_STAR, "SELECT * FROM fact_streams"),
+    "fact_streams_unknown_members": (_STAR, "SELECT * FROM fact_streams_unknown_members"),
+    "wide_streams": (_STAR, "SELECT * FROM wide_streams"),
+}
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of one query."""
+    blocks, select = _SELECTS[name]
+    return _with(*blocks) + select
+
+
+def reference_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    return list(_SELECTS)

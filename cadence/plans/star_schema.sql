@@ -1,0 +1,61 @@
+-- Reference SQL (DuckDB dialect) for the hourly calendar, the fact table
+-- and the wide view, written as plain joins; needs the user history and
+-- dimension blocks before it.
+calendar AS (
+    SELECT date_diff('second', TIMESTAMP '1970-01-01 00:00:00', d) AS dateKey, d AS date,
+        isodow(d) AS dayOfWeek, day(d) AS dayOfMonth, weekofyear(d) AS weekOfYear,
+        month(d) AS month, year(d) AS year, isodow(d) IN (6, 7) AS weekendFlag
+    FROM (SELECT TIMESTAMP '2018-10-01 00:00:00' + to_hours(i) AS d FROM range(100000) t(i))
+    WHERE d < TIMESTAMP '2024-04-01 00:00:00'
+),
+listens AS (
+    SELECT *, CAST(ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts_wall,
+        replace(replace(artist, '"', ''), chr(92), '') AS artist_clean
+    FROM lake_listens
+),
+point_in_time AS (
+    SELECT l.userId, l.ts_wall AS ts, u.userKey, u.level, u.rowActivationDate
+    FROM listens l
+    LEFT JOIN dim_users u ON l.userId = u.userId
+        AND CAST(l.ts_wall AS DATE) >= u.rowActivationDate
+        AND CAST(l.ts_wall AS DATE) < u.rowExpirationDate
+),
+fact_streams AS (
+    SELECT u.userKey, a.artistKey, s.songKey, c.dateKey, loc.locationKey, g.userAgentKey,
+        l.ts_wall AS ts
+    FROM listens l
+    LEFT JOIN dim_users u ON l.userId = u.userId
+        AND CAST(l.ts_wall AS DATE) >= u.rowActivationDate
+        AND CAST(l.ts_wall AS DATE) < u.rowExpirationDate
+    LEFT JOIN dim_artists a ON l.artist_clean = a.name
+    LEFT JOIN dim_songs s ON l.artist_clean = s.artistName AND l.song = s.title
+    LEFT JOIN dim_location loc ON l.city = loc.city AND l.state = loc.stateCode
+        AND l.lat = loc.latitude AND l.lon = loc.longitude
+    LEFT JOIN calendar c ON c.date = date_trunc('hour', l.ts_wall)
+    LEFT JOIN dim_user_agents g ON l.userAgent = g.userAgent
+),
+fact_streams_unknown_members AS (
+    SELECT userKey,
+        coalesce(artistKey, md5('NNNNNNNNNNNNNNN')) AS artistKey,
+        coalesce(songKey, md5('NNNNNNNNNNNNNNNNNNN')) AS songKey,
+        dateKey,
+        coalesce(locationKey, md5('0.0-0.0-NA-NA')) AS locationKey,
+        coalesce(userAgentKey, md5('NA')) AS userAgentKey,
+        ts
+    FROM fact_streams
+),
+wide_streams AS (
+    SELECT f.userKey, f.artistKey, f.songKey, f.dateKey, f.locationKey, f.ts AS "timestamp",
+        u.firstName, u.lastName, u.gender, u.level, u.userId, u.currentRow AS currentUserRow,
+        s.duration AS songDuration, s.tempo, s.title AS songName,
+        loc.city, loc.stateName AS state, loc.latitude, loc.longitude,
+        c.date AS dateHour, c.dayOfMonth, c.dayOfWeek,
+        a.latitude AS artistLatitude, a.longitude AS artistLongitude, a.name AS artistName
+    FROM fact_streams f
+    JOIN dim_users u ON f.userKey = u.userKey
+    JOIN dim_songs s ON f.songKey = s.songKey
+    JOIN dim_location loc ON f.locationKey = loc.locationKey
+    JOIN calendar c ON f.dateKey = c.dateKey
+    JOIN dim_artists a ON f.artistKey = a.artistKey
+    JOIN dim_user_agents g ON f.userAgentKey = g.userAgentKey
+)
