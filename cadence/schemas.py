@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -114,3 +115,38 @@ SONGS = _struct(
 )
 
 STATE_CODES = _struct(("stateCode", S), ("stateName", S))
+
+
+NTZ = TimestampNTZType()
+
+# Staging tables of the warehouse, in column order.
+STAGING_LISTENS = _struct(
+    ("artist", S), ("song", S), ("duration", D), ("ts", NTZ), ("auth", S), ("level", S),
+    ("city", S), ("state", S), ("userAgent", S), ("lon", D), ("lat", D), ("userId", L),
+    ("lastName", S), ("firstName", S), ("gender", S), ("registration", L),
+)
+STAGING_PAGE_VIEWS = _struct(
+    ("ts", NTZ), ("page", S), ("auth", S), ("method", S), ("status", L), ("level", S),
+    ("city", S), ("state", S), ("userAgent", S), ("lon", D), ("lat", D), ("userId", L),
+    ("lastName", S), ("firstName", S), ("gender", S), ("registration", L), ("artist", S),
+    ("song", S), ("duration", D),
+)
+STAGING_AUTH = _struct(
+    ("ts", NTZ), ("level", S), ("city", S), ("state", S), ("userAgent", S), ("lon", D),
+    ("lat", D), ("userId", L), ("lastName", S), ("firstName", S), ("gender", S),
+    ("registration", L), ("success", B),
+)
+STAGING_SCHEMAS = {
+    LISTEN_TOPIC: STAGING_LISTENS,
+    PAGE_VIEW_TOPIC: STAGING_PAGE_VIEWS,
+    AUTH_TOPIC: STAGING_AUTH,
+}
+
+# A warehouse page-view table whose column names differ from the lake's in
+# case, with one column the lake does not have.
+WAREHOUSE_PAGE_VIEWS = _struct(
+    ("TS", NTZ), ("PAGE", S), ("AUTH", S), ("METHOD", S), ("STATUS", L), ("LEVEL", S),
+    ("CITY", S), ("STATE", S), ("USERAGENT", S), ("LON", D), ("LAT", D), ("USERID", L),
+    ("LASTNAME", S), ("FIRSTNAME", S), ("GENDER", S), ("REGISTRATION", L), ("ARTIST", S),
+    ("SONG", S), ("DURATION", D), ("LOADED_FROM", S),
+)
