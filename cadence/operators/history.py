@@ -39,6 +39,25 @@ def _order(ts: str, extras: Sequence[str], tracked: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in (ts, *extras, tracked)]
 
 
+def _grain(grain: str, ts: str):
+    """Column names, first-state aggregate and open end of a version grain.
+
+    The earliest time is aggregated as an instant (a fixed-width buffer that
+    hash aggregation supports) and converted back afterwards.
+    """
+    earliest = F.min(F.col(ts).cast("timestamp")).cast("timestamp_ntz")
+    if grain == "day":
+        return "rowActivationDate", "rowExpirationDate", F.to_date(earliest), F.lit(OPEN_END).cast("date")
+    if grain == "timestamp":
+        return (
+            "rowActivationTime",
+            "rowExpirationTime",
+            earliest,
+            F.lit(OPEN_END + " 00:00:00").cast("timestamp_ntz"),
+        )
+    raise ValueError(f"unknown grain {grain!r}")
+
+
 def distinct_states(
     events: DataFrame,
     partition_cols: Sequence[str],
@@ -60,23 +79,32 @@ def change_runs(
     slice_unit: str = DEFAULT_SLICE,
     first_default: str = "NA",
 ) -> DataFrame:
-    """Add ``changed`` (int 0/1) and ``run`` (bigint) to distinct states.
+    """Distinct states of ``(partition_cols, extras, tracked, ts)`` with
+    ``changed`` (int 0/1) and ``run`` (bigint).
 
-    ``states`` must hold distinct rows of ``(partition_cols, extras,
-    tracked, ts)``.  Within a partition (NULLs equal) the order is ``ts``,
+    Repeated rows of ``states`` count once.  Within a partition (NULLs equal) the order is ``ts``,
     then the extras, then the tracked value, NULLs last; that order is
     total, so the result is deterministic.  ``slice_unit`` is the
     ``date_trunc`` unit of the time slices that bound the work of one task.
     """
-    entity = F.struct(*[F.col(c) for c in partition_cols])
     order = _order(ts, extras, tracked)
     level = F.col(tracked)
 
-    sliced = (
-        states.withColumn(_PART, entity)
-        .withColumn(_SLICE, F.struct(F.col(_PART), F.date_trunc(slice_unit, F.col(ts)).alias("t")))
-        .repartition(_SLICE)
+    # The slice key carries the entity, so every branch below reads the same
+    # columns from the same shuffle and Spark reuses it instead of
+    # recomputing the states.
+    sliced = states.select(
+        F.struct(
+            F.struct(*[F.col(c) for c in partition_cols]).alias("e"),
+            F.date_trunc(slice_unit, F.col(ts)).alias("t"),
+        ).alias(_SLICE),
+        *extras,
+        tracked,
+        ts,
     )
+    # Deduplicate after the shuffle by slice: the aggregation is then local
+    # to each slice's partition and the states cross the network once.
+    sliced = sliced.repartition(_SLICE).dropDuplicates([_SLICE, *extras, tracked, ts])
     in_slice = Window.partitionBy(_SLICE).orderBy(*order)
     prev = F.lag(level).over(in_slice)
     rows = (
@@ -95,13 +123,16 @@ def change_runs(
         )
     )
 
-    summary = rows.groupBy(_SLICE).agg(
-        F.min_by(level, F.col("_rn")).alias("_first"),
-        F.max_by(level, F.col("_rn")).alias("_last"),
-        F.coalesce(F.sum("_local"), F.lit(0)).alias("_inner"),
+    # One summary row per slice, read off the first row of the sorted slice:
+    # its first and last value and the changes inside it.
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = (
+        rows.withColumn("_last", F.last(level).over(whole))
+        .withColumn("_inner", F.sum(F.coalesce(F.col("_local"), F.lit(0))).over(whole))
+        .where(F.col("_rn") == 1)
+        .select(_SLICE, level.alias("_first"), "_last", "_inner")
     )
-    summary = summary.withColumn(_PART, F.col(f"{_SLICE}.{_PART}"))
-    across = Window.partitionBy(_PART).orderBy(F.col(f"{_SLICE}.t").asc_nulls_last())
+    across = Window.partitionBy(F.col(f"{_SLICE}.e")).orderBy(F.col(f"{_SLICE}.t").asc_nulls_last())
     first_flag = F.when(
         F.row_number().over(across) == 1,
         F.when(F.lit(first_default) != F.col("_first"), 1).otherwise(0),
@@ -120,9 +151,11 @@ def change_runs(
         .select(_SLICE, "_first_changed", "_offset")
     )
 
-    out_cols = [*partition_cols, *extras, tracked, ts]
     return rows.join(carried, _SLICE).select(
-        *out_cols,
+        *[F.col(f"{_SLICE}.e.{c}").alias(c) for c in partition_cols],
+        *extras,
+        tracked,
+        ts,
         F.when(F.col("_rn") == 1, F.col("_first_changed"))
         .otherwise(F.col("_local"))
         .cast("int")
@@ -148,21 +181,10 @@ def scd2_versions(
     ordered by run, then extras and tracked value NULLs last; the versions
     of the partition's last run are current.
     """
-    if grain == "day":
-        start, end = "rowActivationDate", "rowExpirationDate"
-        first = F.to_date(F.min(ts))
-        open_end = F.lit(OPEN_END).cast("date")
-    elif grain == "timestamp":
-        start, end = "rowActivationTime", "rowExpirationTime"
-        first = F.min(ts).cast("timestamp_ntz")
-        open_end = F.lit(OPEN_END + " 00:00:00").cast("timestamp_ntz")
-    else:
-        raise ValueError(f"unknown grain {grain!r}")
-
-    entity = F.struct(*[F.col(c) for c in partition_cols])
+    start, end, first, open_end = _grain(grain, ts)
     groups = (
-        runs.withColumn(_PART, entity)
-        .groupBy(_PART, *partition_cols, *extras, tracked, "run")
+        runs.select(F.struct(*[F.col(c) for c in partition_cols]).alias(_PART), *extras, tracked, ts, "run")
+        .groupBy(_PART, *extras, tracked, "run")
         .agg(first.alias(start))
     )
     in_run = Window.partitionBy(_PART, "run").orderBy(
@@ -182,7 +204,7 @@ def scd2_versions(
     joined = ranked.join(next_run, [_PART, "run"], "left")
     has_next_run = F.col("_has_next_run").isNotNull()
     return joined.select(
-        *partition_cols,
+        *[F.col(f"{_PART}.{c}").alias(c) for c in partition_cols],
         tracked,
         *extras,
         F.col(start),
@@ -205,14 +227,7 @@ def open_versions(
     Active from the first event (its date for ``grain='day'``) to
     9999-12-31.  Used for accounts whose attribute is not versioned.
     """
-    if grain == "day":
-        start, end = "rowActivationDate", "rowExpirationDate"
-        first = F.to_date(F.min(ts))
-        open_end = F.lit(OPEN_END).cast("date")
-    else:
-        start, end = "rowActivationTime", "rowExpirationTime"
-        first = F.min(ts).cast("timestamp_ntz")
-        open_end = F.lit(OPEN_END + " 00:00:00").cast("timestamp_ntz")
+    start, end, first, open_end = _grain(grain, ts)
     return events.groupBy(*group_cols).agg(first.alias(start)).select(
         *group_cols, start, open_end.alias(end), F.lit(1).alias("currentRow")
     )

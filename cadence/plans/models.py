@@ -20,7 +20,6 @@ from cadence.functions.text import clean_name
 from cadence.operators.dimension import keyed_dimension, lookup_with_default
 from cadence.operators.history import (
     change_runs,
-    distinct_states,
     open_versions,
     scd2_versions,
 )
@@ -64,10 +63,12 @@ def listen_view(listens: DataFrame) -> DataFrame:
 
 
 def user_states(listens: DataFrame, unversioned_ids: Sequence[int] = UNVERSIONED_IDS) -> DataFrame:
-    """Distinct user states of listens whose userId is neither NULL nor excluded."""
+    """User states of listens whose userId is neither NULL nor excluded.
+
+    Repeats are left in; the change scan counts each distinct state once.
+    """
     base = listen_view(listens).where(~F.col("userId").isin(*unversioned_ids))
-    states = distinct_states(base, USER_PARTITION, USER_EXTRAS, "level", "ts")
-    return states.withColumn("registration", F.col("registration").cast("long"))
+    return base.select(*USER_PARTITION, F.col("registration").cast("long").alias("registration"), "level", "ts")
 
 
 def change_flags(listens: DataFrame, unversioned_ids: Sequence[int] = UNVERSIONED_IDS) -> DataFrame:
