@@ -1,0 +1,22 @@
+"""Every query with reference SQL gives the same bag of rows as DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from cadence.plans import jobs
+from cadence.plans.reference import reference_names, reference_sql
+from tests.compare import assert_same_bag, duck, duck_bag, spark_bag
+from tests.conftest import data_dir
+
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference_sql(spark, name, folder):
+    path = data_dir(folder)
+    job = getattr(jobs, f"{name}_job")
+    got = spark_bag(job(spark, path))
+    want = duck_bag(duck(path), reference_sql(name))
+    assert_same_bag(got, want)
