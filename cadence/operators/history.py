@@ -27,12 +27,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 OPEN_END = "9999-12-31"
 DEFAULT_SLICE = "minute"
 
-_PART = "_entity"
-_SLICE = "_slice"
 
 
 def _order(ts: str, extras: Sequence[str], tracked: str) -> list[Column]:
@@ -70,6 +69,24 @@ def distinct_states(
     return events.select(*cols).dropDuplicates(cols)
 
 
+def null_safe_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str], list[Column]]:
+    """Replace nullable key columns by non-null (value, is-NULL) column pairs.
+
+    Equality on the pairs is NULL-safe equality on the originals, so the
+    pairs serve as plain partitioning, grouping and join keys.  Returns the
+    frame, the key column names and expressions restoring the originals.
+    """
+    keys, restore = [], []
+    for i, c in enumerate(cols):
+        typ = df.schema[c].dataType
+        filler = F.lit("") if isinstance(typ, StringType) else F.lit(0).cast(typ)
+        value, flag = f"_k{i}", f"_n{i}"
+        df = df.withColumn(value, F.coalesce(F.col(c), filler)).withColumn(flag, F.col(c).isNull())
+        keys += [value, flag]
+        restore.append(F.when(F.col(flag), F.lit(None).cast(typ)).otherwise(F.col(value)).alias(c))
+    return df.drop(*cols), keys, restore
+
+
 def change_runs(
     states: DataFrame,
     partition_cols: Sequence[str],
@@ -82,30 +99,29 @@ def change_runs(
     """Distinct states of ``(partition_cols, extras, tracked, ts)`` with
     ``changed`` (int 0/1) and ``run`` (bigint).
 
-    Repeated rows of ``states`` count once.  Within a partition (NULLs equal) the order is ``ts``,
-    then the extras, then the tracked value, NULLs last; that order is
-    total, so the result is deterministic.  ``slice_unit`` is the
-    ``date_trunc`` unit of the time slices that bound the work of one task.
+    Repeated rows of ``states`` count once.  Within a partition (NULLs
+    equal) the order is ``ts``, then the extras, then the tracked value,
+    NULLs last; that order is total, so the result is deterministic.
+    ``slice_unit`` is the ``date_trunc`` unit of the time slices that bound
+    the work of one task.
     """
     order = _order(ts, extras, tracked)
     level = F.col(tracked)
 
-    # The slice key carries the entity, so every branch below reads the same
-    # columns from the same shuffle and Spark reuses it instead of
-    # recomputing the states.
-    sliced = states.select(
-        F.struct(
-            F.struct(*[F.col(c) for c in partition_cols]).alias("e"),
-            F.date_trunc(slice_unit, F.col(ts)).alias("t"),
-        ).alias(_SLICE),
-        *extras,
-        tracked,
-        ts,
+    base = states.select(*partition_cols, *extras, tracked, ts).withColumn(
+        "_t", F.date_trunc(slice_unit, F.col(ts))
     )
-    # Deduplicate after the shuffle by slice: the aggregation is then local
-    # to each slice's partition and the states cross the network once.
-    sliced = sliced.repartition(_SLICE).dropDuplicates([_SLICE, *extras, tracked, ts])
-    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    keyed, entity, restore = null_safe_keys(base, [*partition_cols, "_t"])
+    slice_keys = entity
+    entity = entity[:-2]
+    t_value, t_null = slice_keys[-2], slice_keys[-1]
+
+    # Deduplicate after the shuffle by slice: the aggregation is then local to
+    # each slice's partition and the states cross the network once.  Every
+    # branch below reads the same columns from this shuffle, so Spark reuses
+    # it instead of recomputing the states.
+    sliced = keyed.repartition(*slice_keys).dropDuplicates([*slice_keys, *extras, tracked, ts])
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     prev = F.lag(level).over(in_slice)
     rows = (
         sliced.withColumn("_rn", F.row_number().over(in_slice))
@@ -130,9 +146,9 @@ def change_runs(
         rows.withColumn("_last", F.last(level).over(whole))
         .withColumn("_inner", F.sum(F.coalesce(F.col("_local"), F.lit(0))).over(whole))
         .where(F.col("_rn") == 1)
-        .select(_SLICE, level.alias("_first"), "_last", "_inner")
+        .select(*slice_keys, level.alias("_first"), "_last", "_inner")
     )
-    across = Window.partitionBy(F.col(f"{_SLICE}.e")).orderBy(F.col(f"{_SLICE}.t").asc_nulls_last())
+    across = Window.partitionBy(*entity).orderBy(F.col(t_null), F.col(t_value))
     first_flag = F.when(
         F.row_number().over(across) == 1,
         F.when(F.lit(first_default) != F.col("_first"), 1).otherwise(0),
@@ -148,11 +164,11 @@ def change_runs(
                 F.lit(0),
             ),
         )
-        .select(_SLICE, "_first_changed", "_offset")
+        .select(*slice_keys, "_first_changed", "_offset")
     )
 
-    return rows.join(carried, _SLICE).select(
-        *[F.col(f"{_SLICE}.e.{c}").alias(c) for c in partition_cols],
+    return rows.join(carried, slice_keys).select(
+        *restore[:-1],
         *extras,
         tracked,
         ts,
@@ -182,12 +198,9 @@ def scd2_versions(
     of the partition's last run are current.
     """
     start, end, first, open_end = _grain(grain, ts)
-    groups = (
-        runs.select(F.struct(*[F.col(c) for c in partition_cols]).alias(_PART), *extras, tracked, ts, "run")
-        .groupBy(_PART, *extras, tracked, "run")
-        .agg(first.alias(start))
-    )
-    in_run = Window.partitionBy(_PART, "run").orderBy(
+    keyed, entity, restore = null_safe_keys(runs.select(*partition_cols, *extras, tracked, ts, "run"), partition_cols)
+    groups = keyed.groupBy(*entity, *extras, tracked, "run").agg(first.alias(start))
+    in_run = Window.partitionBy(*entity, "run").orderBy(
         *[F.col(c).asc_nulls_last() for c in (*extras, tracked)]
     )
     ranked = (
@@ -196,15 +209,15 @@ def scd2_versions(
         .withColumn("_has_next_in_run", F.lead(F.lit(True)).over(in_run).isNotNull())
     )
     next_run = ranked.filter(F.col("_pos") == 1).select(
-        F.col(_PART),
+        *entity,
         (F.col("run") - 1).alias("run"),
         F.col(start).alias("_next_run_start"),
         F.lit(True).alias("_has_next_run"),
     )
-    joined = ranked.join(next_run, [_PART, "run"], "left")
+    joined = ranked.join(next_run, [*entity, "run"], "left")
     has_next_run = F.col("_has_next_run").isNotNull()
     return joined.select(
-        *[F.col(f"{_PART}.{c}").alias(c) for c in partition_cols],
+        *restore,
         tracked,
         *extras,
         F.col(start),
