@@ -41,14 +41,32 @@ def expired_snapshots(
     """Mark each snapshot expired or kept.
 
     Expired: committed strictly before ``as_of - max_age`` (UTC) and not
-    among the ``retain_last`` newest of its table (ties at an instant are
-    kept together).  Tables are independent.
+    among the ``retain_last`` newest of its table, where a snapshot is among
+    them when fewer than ``retain_last`` snapshots of the table are strictly
+    newer (so ties at an instant are kept together).  Tables are
+    independent.
+
+    The newest snapshots are found in two steps so that no table's history
+    sits in one task: first the candidates within each (table, day), then
+    the newest among the few candidates of each table.
     """
     cutoff = F.lit((as_of - max_age).isoformat(sep=" ")).cast("timestamp")
-    newest = Window.partitionBy("table_name").orderBy(F.col("committed_at").desc())
-    ranked = snapshots.withColumn("_rank", F.rank().over(newest))
-    expired = (F.col("committed_at") < cutoff) & (F.col("_rank") > retain_last)
-    return ranked.select("snapshot_id", "table_name", "committed_at", expired.alias("expired"))
+    newest_first = F.col("committed_at").desc()
+    per_day = Window.partitionBy("table_name", F.to_date("committed_at")).orderBy(newest_first)
+    candidates = (
+        snapshots.select("snapshot_id", "table_name", "committed_at")
+        .withColumn("_day_rank", F.rank().over(per_day))
+        .where(F.col("_day_rank") <= retain_last)
+    )
+    per_table = Window.partitionBy("table_name").orderBy(newest_first)
+    retained = (
+        candidates.withColumn("_rank", F.rank().over(per_table))
+        .where(F.col("_rank") <= retain_last)
+        .select("snapshot_id", F.lit(True).alias("_retained"))
+    )
+    marked = snapshots.join(lookup_side(retained), "snapshot_id", "left")
+    expired = (F.col("committed_at") < cutoff) & F.col("_retained").isNull()
+    return marked.select("snapshot_id", "table_name", "committed_at", expired.alias("expired"))
 
 
 def reclaimable_files(status: DataFrame, files: DataFrame) -> DataFrame:
@@ -140,13 +158,14 @@ def compact_table(
         ).cast("int").alias("_files"),
     )
     data = spark.table(table)
-    # One row per partition value of the table: bounded by the partition
-    # columns' domains (month, day, hour), so broadcasting it is safe.
+    # One row per partition value; for the lake's month/day/hour layout that
+    # is at most 12 * 31 * 24 (+ NULL) rows, and the size check confirms it.
+    slots = lookup_side(slots)
     cond = None
     for c in partition_cols:
         part = data[c].eqNullSafe(F.col(f"_p_{c}"))
         cond = part if cond is None else cond & part
-    sized = data.join(F.broadcast(slots), cond, "left")
+    sized = data.join(slots, cond, "left")
     slot = F.pmod(F.xxhash64(*[data[c] for c in data.columns]), F.coalesce(F.col("_files"), F.lit(1)))
     laid_out = sized.withColumn("_slot", slot).repartition(*partition_cols, "_slot")
     laid_out.select(*data.columns).write.partitionBy(*partition_cols).parquet(target)
