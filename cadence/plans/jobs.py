@@ -187,3 +187,10 @@ def wide_streams_job(spark: SparkSession, folder: str) -> DataFrame:
         fact, dims["dim_users"], dims["dim_artists"], dims["dim_songs"], dims["dim_location"],
         dims["dim_datetime"], dims["dim_user_agents"],
     )
+
+
+def dim_datetime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly calendar from its start through the last UTC day with listens."""
+    listens = _listens(spark, folder)
+    last = listens.select(F.max(F.to_date(F.col("ts").cast("timestamp_ntz")))).first()[0]
+    return models.dim_datetime(spark, last or AS_OF)

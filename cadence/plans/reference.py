@@ -37,6 +37,7 @@ _SELECTS = {
     "fact_streams": (_STAR, "SELECT * FROM fact_streams"),
     "fact_streams_unknown_members": (_STAR, "SELECT * FROM fact_streams_unknown_members"),
     "wide_streams": (_STAR, "SELECT * FROM wide_streams"),
+    "dim_datetime": (_STAR, "SELECT * FROM calendar_through_listens"),
 }
 
 

@@ -59,3 +59,12 @@ wide_streams AS (
     JOIN dim_artists a ON f.artistKey = a.artistKey
     JOIN dim_user_agents g ON f.userAgentKey = g.userAgentKey
 )
+,
+calendar_through_listens AS (
+    SELECT date_diff('second', TIMESTAMP '1970-01-01 00:00:00', d) AS dateKey, d AS date,
+        isodow(d) AS dayOfWeek, day(d) AS dayOfMonth, weekofyear(d) AS weekOfYear,
+        month(d) AS month, year(d) AS year, isodow(d) IN (6, 7) AS weekendFlag
+    FROM (SELECT TIMESTAMP '2018-10-01 00:00:00' + to_hours(i) AS d FROM range(100000) t(i))
+    WHERE d < (SELECT CAST(max(CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS TIMESTAMP) + INTERVAL 1 DAY
+               FROM lake_listens)
+)

@@ -122,3 +122,15 @@ def test_versions_tile_time_for_ordinary_users(spark):
     for (a1, e1), (a2, _) in zip(spans, spans[1:]):
         assert e1 == a2
     assert spans[-1][1] == OPEN
+
+
+def test_calendar_golden(spark):
+    cal = {r.date: r for r in models.dim_datetime(spark, dt.date(2024, 12, 30)).collect()}
+    first = cal[dt.datetime(2018, 10, 1)]
+    assert first.dateKey == 1538352000
+    sunday = cal[dt.datetime(2024, 1, 7, 5)]
+    assert (sunday.dayOfWeek, sunday.weekendFlag) == (7, True)
+    dec30 = cal[dt.datetime(2024, 12, 30, 23)]
+    assert (dec30.weekOfYear, dec30.year, dec30.dayOfWeek) == (1, 2024, 1)
+    assert max(cal) == dt.datetime(2024, 12, 30, 23)
+    assert len(models.dim_datetime(spark, dt.date(2040, 1, 1)).collect()) == 100_000
