@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.text import clean_name
 from cadence.plans import models
-from cadence.session import run_folder, use_utc
+from cadence.session import run_concurrently, run_folder, use_utc
 from cadence.sources.tables import read_table
 
 # The warehouse's calendar ends with this day in the jobs below.
@@ -153,7 +153,9 @@ def build_dimensions(
         "dim_user_agents": models.dim_user_agents(listens),
         "dim_datetime": models.dim_datetime(spark, as_of),
     }
-    return {name: materialize(df, f"{out}/{name}") for name, df in dims.items()}
+    return run_concurrently(
+        {name: (lambda df=df, name=name: materialize(df, f"{out}/{name}")) for name, df in dims.items()}
+    )
 
 
 def _fact(spark: SparkSession, folder: str, job: str, unknown_members: bool = False):

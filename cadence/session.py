@@ -9,6 +9,7 @@ folder of its own.
 from __future__ import annotations
 
 import contextlib
+from concurrent.futures import ThreadPoolExecutor
 import tempfile
 import threading
 import uuid
@@ -95,3 +96,16 @@ def time_limit(spark: SparkSession, seconds: float, label: str):
         timer.cancel()
         sc.setLocalProperty("spark.jobGroup.id", None)
         sc.setLocalProperty("spark.job.description", None)
+
+
+def run_concurrently(tasks: dict, threads: int = 4) -> dict:
+    """Run independent callables as concurrent Spark jobs; return their results.
+
+    Each callable is submitted from its own thread, so Spark schedules the
+    jobs side by side; the first failure is raised after all have finished.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
