@@ -89,3 +89,14 @@ def test_preview_is_top_n_in_key_order(spark):
     got = [r.song_id for r in preview(songs, "song_id", 10).collect()]
     assert got == sorted(r.song_id for r in songs.select("song_id").collect())[:10]
     assert load_jobs.table_preview_job(spark, data_dir("odd")).count() == 10
+
+
+def test_csv_seed_keeps_padding_and_skips_bom(spark):
+    from cadence.schemas import STATE_CODES
+    from cadence.sources.tables import read_seed
+
+    folder = tempfile.mkdtemp(prefix="cadence-csv-")
+    with open(f"{folder}/state_codes.csv", "w", encoding="utf-8-sig") as f:
+        f.write("stateCode,stateName\nAK,Alaska\nDC ,District of Columbia\n")
+    rows = read_seed(spark, f"{folder}/state_codes.csv", STATE_CODES).collect()
+    assert [(r.stateCode, r.stateName) for r in rows] == [("AK", "Alaska"), ("DC ", "District of Columbia")]
