@@ -33,3 +33,25 @@ def test_scans_are_pruned(spark):
     schemas = [part.split("\n", 1)[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas and all(s.startswith("struct<ts:timestamp,level:string,userId:bigint") for s in schemas)
     assert not any(name in s for s in schemas for name in ("artist", "song", "city", "userAgent"))
+
+
+def test_lookups_beyond_the_bound_are_shuffled_and_agree(spark):
+    from cadence.operators.joins import BROADCAST_ROWS_SETTING
+    from cadence.plans.reference import reference_sql
+    from tests.compare import assert_same_bag, duck, duck_bag, spark_bag
+
+    path = data_dir("sf0.001")
+    spark.conf.set(BROADCAST_ROWS_SETTING, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = jobs.fact_streams_job(spark, path)
+        plan = plan_text(fact)
+        assert "BroadcastHashJoin" not in plan.split("== Initial Plan ==")[-1]
+        assert_same_bag(spark_bag(fact), duck_bag(duck(path), reference_sql("fact_streams")))
+        wide = jobs.wide_streams_job(spark, path)
+        assert_same_bag(spark_bag(wide), duck_bag(duck(path), reference_sql("wide_streams")))
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
