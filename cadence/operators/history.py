@@ -2,7 +2,8 @@
 
 The history is built in four steps:
 
-1. distinct entity states ``(partition columns, extras, tracked, ts)``;
+1. distinct entity states ``(partition columns, extras, tracked, ts)``,
+   deduplicated after the shuffle that cuts them into time slices;
 2. ``change_flags``: 1 where the tracked value differs from the previous
    state in time (the first state compares with ``'NA'``; a NULL value, and
    the state after it, never count as a change);
@@ -57,18 +58,6 @@ def _grain(grain: str, ts: str):
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def distinct_states(
-    events: DataFrame,
-    partition_cols: Sequence[str],
-    extras: Sequence[str],
-    tracked: str,
-    ts: str,
-) -> DataFrame:
-    """Distinct ``(partition_cols, extras, tracked, ts)`` of the events."""
-    cols = [*partition_cols, *extras, tracked, ts]
-    return events.select(*cols).dropDuplicates(cols)
-
-
 def null_safe_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str], list[Column]]:
     """Replace nullable key columns by non-null (value, is-NULL) column pairs.
 

@@ -12,7 +12,6 @@ For Iceberg tables the same decisions are what ``rewrite_data_files`` and
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
 from collections.abc import Sequence
 
@@ -173,13 +172,3 @@ def compact_table(
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return target
-
-
-def files_per_partition(spark: SparkSession, location: str, partition_cols: Sequence[str]) -> DataFrame:
-    """Data files per partition of a folder, for checking a compaction."""
-    return partition_file_stats(spark, location, partition_cols).select(*partition_cols, "files")
-
-
-def output_files_for(bytes_: int, files: int, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Files a partition of ``bytes_`` in ``files`` files is compacted into."""
-    return max(1, min(files, math.ceil(bytes_ / target_file_bytes)))

@@ -23,7 +23,7 @@ from cadence.operators.history import (
     open_versions,
     scd2_versions,
 )
-from cadence.operators.joins import lookup_side, user_day_matches
+from cadence.operators.joins import lookup_side, point_in_time_join, user_day_matches
 
 USER_PARTITION = ("userId", "firstName", "lastName", "gender")
 USER_EXTRAS = ("registration",)
@@ -45,12 +45,6 @@ UNKNOWN_AGENT = {"userAgent": "NA"}
 CALENDAR_START = "2018-10-01 00:00:00"
 CALENDAR_HOURS = 100_000
 
-DIM_USERS_COLUMNS = (
-    "userKey", "userId", "firstName", "lastName", "gender", "level", "registration",
-    "rowActivationDate", "rowExpirationDate", "currentRow",
-)
-
-
 def listen_view(listens: DataFrame) -> DataFrame:
     """Listens with ``ts`` as UTC wall-clock time and ``userId`` as bigint."""
     ts = F.col("ts")
@@ -270,9 +264,8 @@ def calendar_key(
 
 def point_in_time_users(listens: DataFrame, users: DataFrame) -> DataFrame:
     """Each listen with every user version valid on its UTC day."""
-    view = listen_view(listens).select("userId", "ts").withColumn("_day", F.to_date("ts"))
-    matches = user_day_matches(view, users, day="_day")
-    joined = view.join(matches, ["userId", "_day"], "left")
+    view = listen_view(listens).select("userId", "ts")
+    joined = point_in_time_join(view, users, carry=("userKey", "level", "rowActivationDate"))
     return joined.select("userId", "ts", "userKey", "level", "rowActivationDate")
 
 
