@@ -105,11 +105,19 @@ def change_runs(
     entity = entity[:-2]
     t_value, t_null = slice_keys[-2], slice_keys[-1]
 
-    # Deduplicate after the shuffle by slice: the aggregation is then local to
-    # each slice's partition and the states cross the network once.  Every
-    # branch below reads the same columns from this shuffle, so Spark reuses
-    # it instead of recomputing the states.
-    sliced = keyed.repartition(*slice_keys).dropDuplicates([*slice_keys, *extras, tracked, ts])
+    # Deduplicate per slice with a set aggregate: copies collapse map-side
+    # before the shuffle (a group of copies never lands in one task), and the
+    # shuffle is by the slice key, which the windows below need anyway.  A
+    # slice holds one entity's states of one time unit, which bounds its set.
+    # Every branch below reads the same columns from this shuffle, so Spark
+    # reuses it instead of recomputing the states.
+    state = F.struct(*[F.col(c) for c in (ts, *extras, tracked)])
+    sliced = (
+        keyed.groupBy(*slice_keys)
+        .agg(F.collect_set(state).alias("_states"))
+        .select(*slice_keys, F.explode("_states").alias("_s"))
+        .select(*slice_keys, *[F.col(f"_s.{c}").alias(c) for c in (ts, *extras, tracked)])
+    )
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     prev = F.lag(level).over(in_slice)
     rows = (
