@@ -138,9 +138,9 @@ def compact_table(
 
     Each partition gets ``min(files, ceil(bytes / target_file_bytes))``
     output files, so no partition ends with more files than before.  Rows
-    are assigned to files by a hash of the whole row, so a retried task
-    writes the same rows.  Refuses while a streaming query in this session
-    writes to the table.
+    are assigned to files by a hash of the row and its input split, so a
+    retried task writes the same rows.  Refuses while a streaming query in
+    this session writes to the table.
     """
     location = table_location(spark, table)
     busy = _writers_of(spark, location)
@@ -165,7 +165,12 @@ def compact_table(
         part = data[c].eqNullSafe(F.col(f"_p_{c}"))
         cond = part if cond is None else cond & part
     sized = data.join(slots, cond, "left")
-    slot = F.pmod(F.xxhash64(*[data[c] for c in data.columns]), F.coalesce(F.col("_files"), F.lit(1)))
+    # The file of a row: a hash of the row and of the input split it was read
+    # from.  Deterministic, so a retried task writes the same rows, and
+    # identical rows from different splits spread over the partition's files,
+    # so a group of copies cannot pile up in one task.
+    row_hash = F.xxhash64(F.spark_partition_id(), *[data[c] for c in data.columns])
+    slot = F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)))
     laid_out = sized.withColumn("_slot", slot).repartition(*partition_cols, "_slot")
     laid_out.select(*data.columns).write.partitionBy(*partition_cols).parquet(target)
 
