@@ -142,27 +142,30 @@ def lookup_with_default_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dimensions(
     spark: SparkSession, listens: DataFrame, songs: DataFrame, codes: DataFrame, out: str,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date = AS_OF, calendar: bool = True,
 ) -> dict[str, DataFrame]:
-    """Write all six dimensions under ``out`` and return them read back."""
+    """Write the dimensions under ``out`` (side by side) and return them read
+    back; the calendar only when asked, as the fact computes its hour key."""
     dims = {
         "dim_users": models.dim_users(listens),
         "dim_artists": models.dim_artists(songs),
         "dim_songs": models.dim_songs(songs),
         "dim_location": models.dim_location(listens, codes),
         "dim_user_agents": models.dim_user_agents(listens),
-        "dim_datetime": models.dim_datetime(spark, as_of),
     }
+    if calendar:
+        dims["dim_datetime"] = models.dim_datetime(spark, as_of)
     return run_concurrently(
         {name: (lambda df=df, name=name: materialize(df, f"{out}/{name}")) for name, df in dims.items()}
     )
 
 
-def _fact(spark: SparkSession, folder: str, job: str, unknown_members: bool = False):
+def _fact(spark: SparkSession, folder: str, job: str, unknown_members: bool = False, calendar: bool = False):
     listens = _listens(spark, folder)
     out = run_folder(spark, job)
     dims = build_dimensions(
-        spark, listens, read_table(spark, folder, "songs"), read_table(spark, folder, "state_codes"), out
+        spark, listens, read_table(spark, folder, "songs"), read_table(spark, folder, "state_codes"), out,
+        calendar=calendar,
     )
     fact = models.fact_streams(
         listens, dims["dim_users"], dims["dim_artists"], dims["dim_songs"], dims["dim_location"],
@@ -183,7 +186,7 @@ def fact_streams_unknown_members_job(spark: SparkSession, folder: str) -> DataFr
 
 def wide_streams_job(spark: SparkSession, folder: str) -> DataFrame:
     """The wide reporting view over the fact table and all dimensions."""
-    fact, dims, out = _fact(spark, folder, "wide_streams")
+    fact, dims, out = _fact(spark, folder, "wide_streams", calendar=True)
     fact = materialize(fact, f"{out}/fact_streams")
     return models.wide_streams(
         fact, dims["dim_users"], dims["dim_artists"], dims["dim_songs"], dims["dim_location"],
