@@ -292,7 +292,9 @@ def fact_streams(
     )
     view = view.withColumn("_day", F.to_date("ts")).withColumn("_artist", clean_name("artist"))
 
-    matches = user_day_matches(view, users, day="_day", carry=("userKey",))
+    # Usually far smaller than the listens: broadcast when the check allows,
+    # so the listens are not shuffled at all; else a shuffle join on (user, day).
+    matches = lookup_side(user_day_matches(view, users, day="_day", carry=("userKey",)))
     rows = view.join(matches, ["userId", "_day"], "left")
 
     art = lookup_side(artists.select(F.col("name").alias("_a_name"), "artistKey"))
