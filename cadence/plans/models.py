@@ -381,14 +381,14 @@ def wide_streams(
 ) -> DataFrame:
     """Fact rows joined back (inner) to all six dimensions by key.
 
-    Shared keys multiply rows and a NULL key drops the row.  The user join
-    is a shuffle join on userKey; the other dimensions are broadcast when
-    their size allows (the calendar is bounded by construction).
+    Shared keys multiply rows and a NULL key drops the row.  Dimensions are
+    broadcast when their size allows (the calendar is bounded by
+    construction); a large user dimension is a shuffle join on userKey.
     """
-    u = users.select(
+    u = lookup_side(users.select(
         F.col("userKey").alias("_u_key"), "firstName", "lastName", "gender", "level", "userId",
         F.col("currentRow").alias("currentUserRow"),
-    )
+    ))
     s = lookup_side(songs.select(
         F.col("songKey").alias("_s_key"), F.col("duration").alias("songDuration"), "tempo",
         F.col("title").alias("songName"),
