@@ -109,3 +109,16 @@ def run_concurrently(tasks: dict, threads: int = 4) -> dict:
     with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def ensure_namespace(spark: SparkSession, table_or_namespace: str, is_table: bool = True) -> None:
+    """Create the catalog namespace of a table if absent, located in the work
+    root rather than in the session's default warehouse folder."""
+    if is_table:
+        if "." not in table_or_namespace:
+            return
+        namespace = table_or_namespace.rsplit(".", 1)[0]
+    else:
+        namespace = table_or_namespace
+    location = f"{work_root(spark)}/namespaces/{namespace}.db"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
