@@ -20,3 +20,14 @@ def test_matches_reference_sql(spark, name, folder):
     got = spark_bag(job(spark, path))
     want = duck_bag(duck(path), reference_sql(name))
     assert_same_bag(got, want)
+
+
+@pytest.mark.parametrize("name", ["dim_users", "fact_streams", "dim_datetime"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    path = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_bag(getattr(jobs, f"{name}_job")(spark, path))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_bag(got, duck_bag(duck(path), reference_sql(name)))
