@@ -55,3 +55,15 @@ def test_lookups_beyond_the_bound_are_shuffled_and_agree(spark):
         spark.conf.unset(BROADCAST_ROWS_SETTING)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_history_windows_are_cut_by_time_slice(spark):
+    import re
+
+    plan = plan_text(jobs.change_flags_job(spark, data_dir("sf0.001")))
+    specs = re.findall(r"windowspecdefinition\(([^)]*?)(?:,\s*[a-z_]+#\d+\s+ASC|\s+ASC)", plan)
+    partitioned = [s for s in specs if "_k0" in s]
+    assert partitioned, "no window over the entity keys"
+    # The row-level windows carry the slice pair (_k4, _n4) besides the user's
+    # key pairs; only the summary window runs per user.
+    assert any("_k4" in s and "_n4" in s for s in partitioned)
