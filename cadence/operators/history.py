@@ -65,15 +65,16 @@ def null_safe_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[
     pairs serve as plain partitioning, grouping and join keys.  Returns the
     frame, the key column names and expressions restoring the originals.
     """
-    keys, restore = [], []
+    keys, restore, pairs = [], [], []
     for i, c in enumerate(cols):
         typ = df.schema[c].dataType
         filler = F.lit("") if isinstance(typ, StringType) else F.lit(0).cast(typ)
         value, flag = f"_k{i}", f"_n{i}"
-        df = df.withColumn(value, F.coalesce(F.col(c), filler)).withColumn(flag, F.col(c).isNull())
+        pairs += [F.coalesce(F.col(c), filler).alias(value), F.col(c).isNull().alias(flag)]
         keys += [value, flag]
         restore.append(F.when(F.col(flag), F.lit(None).cast(typ)).otherwise(F.col(value)).alias(c))
-    return df.drop(*cols), keys, restore
+    rest = [F.col(c) for c in df.columns if c not in cols]
+    return df.select(*rest, *pairs), keys, restore
 
 
 def change_runs(
@@ -120,28 +121,25 @@ def change_runs(
     )
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     prev = F.lag(level).over(in_slice)
-    rows = (
-        sliced.withColumn("_rn", F.row_number().over(in_slice))
-        .withColumn(
-            "_local",
-            F.when(F.col("_rn") == 1, F.lit(None).cast("int")).otherwise(
-                F.when(prev != level, 1).otherwise(0)
-            ),
-        )
-        .withColumn(
-            "_local_run",
-            F.sum(F.coalesce(F.col("_local"), F.lit(0))).over(
-                in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
+    rn = F.row_number().over(in_slice)
+    local = F.when(rn == 1, F.lit(None).cast("int")).otherwise(F.when(prev != level, 1).otherwise(0))
+    rows = sliced.withColumns({"_rn": rn, "_local": local}).withColumn(
+        "_local_run",
+        F.sum(F.coalesce(F.col("_local"), F.lit(0))).over(
+            in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
 
     # One summary row per slice, read off the first row of the sorted slice:
     # its first and last value and the changes inside it.
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = (
-        rows.withColumn("_last", F.last(level).over(whole))
-        .withColumn("_inner", F.sum(F.coalesce(F.col("_local"), F.lit(0))).over(whole))
+        rows.withColumns(
+            {
+                "_last": F.last(level).over(whole),
+                "_inner": F.sum(F.coalesce(F.col("_local"), F.lit(0))).over(whole),
+            }
+        )
         .where(F.col("_rn") == 1)
         .select(*slice_keys, level.alias("_first"), "_last", "_inner")
     )
@@ -200,10 +198,12 @@ def scd2_versions(
     in_run = Window.partitionBy(*entity, "run").orderBy(
         *[F.col(c).asc_nulls_last() for c in (*extras, tracked)]
     )
-    ranked = (
-        groups.withColumn("_pos", F.row_number().over(in_run))
-        .withColumn("_next_in_run", F.lead(start).over(in_run))
-        .withColumn("_has_next_in_run", F.lead(F.lit(True)).over(in_run).isNotNull())
+    ranked = groups.withColumns(
+        {
+            "_pos": F.row_number().over(in_run),
+            "_next_in_run": F.lead(start).over(in_run),
+            "_has_next_in_run": F.lead(F.lit(True)).over(in_run).isNotNull(),
+        }
     )
     next_run = ranked.filter(F.col("_pos") == 1).select(
         *entity,
