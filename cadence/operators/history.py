@@ -34,6 +34,9 @@ OPEN_END = "9999-12-31"
 DEFAULT_SLICE = "minute"
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 def _order(ts: str, extras: Sequence[str], tracked: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in (ts, *extras, tracked)]
@@ -42,10 +45,12 @@ def _order(ts: str, extras: Sequence[str], tracked: str) -> list[Column]:
 def _grain(grain: str, ts: str):
     """Column names, first-state aggregate and open end of a version grain.
 
-    The earliest time is aggregated as an instant (a fixed-width buffer that
-    hash aggregation supports) and converted back afterwards.
+    ``ts`` is a zone-less time.  Its minimum is taken over microseconds since
+    the epoch (a fixed-width buffer that hash aggregation supports, and no
+    time zone involved) and turned back into a time.
     """
-    earliest = F.min(F.col(ts).cast("timestamp")).cast("timestamp_ntz")
+    micros = F.min(F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts)))
+    earliest = F.timestamp_add("MICROSECOND", micros, _epoch())
     if grain == "day":
         return "rowActivationDate", "rowExpirationDate", F.to_date(earliest), F.lit(OPEN_END).cast("date")
     if grain == "timestamp":
@@ -101,10 +106,9 @@ def change_runs(
     base = states.select(*partition_cols, *extras, tracked, ts).withColumn(
         "_t", F.date_trunc(slice_unit, F.col(ts))
     )
-    keyed, entity, restore = null_safe_keys(base, [*partition_cols, "_t"])
-    slice_keys = entity
-    entity = entity[:-2]
-    t_value, t_null = slice_keys[-2], slice_keys[-1]
+    keyed, slice_keys, restore = null_safe_keys(base, [*partition_cols, "_t"])
+    entity = slice_keys[:-2]
+    t_value, t_null = slice_keys[-2:]
 
     # Deduplicate per slice with a set aggregate: copies collapse map-side
     # before the shuffle (a group of copies never lands in one task), and the
