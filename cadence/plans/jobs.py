@@ -167,9 +167,10 @@ def _fact(spark: SparkSession, folder: str, job: str, unknown_members: bool = Fa
         spark, listens, read_table(spark, folder, "songs"), read_table(spark, folder, "state_codes"), out,
         calendar=calendar,
     )
+    matches = materialize(models.user_matches(listens, dims["dim_users"]), f"{out}/user_matches")
     fact = models.fact_streams(
         listens, dims["dim_users"], dims["dim_artists"], dims["dim_songs"], dims["dim_location"],
-        dims["dim_user_agents"], AS_OF, unknown_members=unknown_members,
+        dims["dim_user_agents"], AS_OF, unknown_members=unknown_members, matches=matches,
     )
     return fact, dims, out
 

@@ -269,6 +269,14 @@ def point_in_time_users(listens: DataFrame, users: DataFrame) -> DataFrame:
     return joined.select("userId", "ts", "userKey", "level", "rowActivationDate")
 
 
+def user_matches(listens: DataFrame, users: DataFrame) -> DataFrame:
+    """The user versions valid on each distinct (userId, UTC day) of the
+    listens: ``userId, _day, userKey``.  Small next to the listens; jobs
+    write it once and pass it to ``fact_streams``."""
+    view = listen_view(listens).select("userId", F.to_date("ts").alias("_day"))
+    return user_day_matches(view, users, day="_day", carry=("userKey",))
+
+
 def fact_streams(
     listens: DataFrame,
     users: DataFrame,
@@ -278,6 +286,7 @@ def fact_streams(
     agents: DataFrame,
     as_of: dt.date | str,
     unknown_members: bool = False,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """One row per listen and combination of matching dimension rows.
 
@@ -286,6 +295,7 @@ def fact_streams(
     nothing) against dimensions broadcast when their size allows; the hour
     key is computed in place.  Unmatched lookups give NULL keys, or with
     ``unknown_members`` the unknown row's key (user and hour excepted).
+    ``matches`` may carry ``user_matches(listens, users)`` computed earlier.
     """
     view = listen_view(listens).select(
         "userId", "ts", "artist", "song", "city", "state", "lat", "lon", "userAgent"
@@ -294,8 +304,9 @@ def fact_streams(
 
     # Usually far smaller than the listens: broadcast when the check allows,
     # so the listens are not shuffled at all; else a shuffle join on (user, day).
-    matches = lookup_side(user_day_matches(view, users, day="_day", carry=("userKey",)))
-    rows = view.join(matches, ["userId", "_day"], "left")
+    if matches is None:
+        matches = user_matches(listens, users)
+    rows = view.join(lookup_side(matches), ["userId", "_day"], "left")
 
     art = lookup_side(artists.select(F.col("name").alias("_a_name"), "artistKey"))
     rows = rows.join(art, rows["_artist"] == art["_a_name"], "left")
