@@ -30,8 +30,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cadence.operators.joins import fits_broadcast
+from cadence.session import ensure_checkpoint_dir
+
 OPEN_END = "9999-12-31"
 DEFAULT_SLICE = "minute"
+# Entities with more events than this are cut into time slices; the others
+# are one slice each, so their work stays bounded by this many events.
+HEAVY_EVENTS = 100_000
 
 
 def _epoch() -> Column:
@@ -90,6 +96,7 @@ def change_runs(
     ts: str,
     slice_unit: str = DEFAULT_SLICE,
     first_default: str = "NA",
+    heavy_events: int | None = HEAVY_EVENTS,
 ) -> DataFrame:
     """Distinct states of ``(partition_cols, extras, tracked, ts)`` with
     ``changed`` (int 0/1) and ``run`` (bigint).
@@ -97,18 +104,40 @@ def change_runs(
     Repeated rows of ``states`` count once.  Within a partition (NULLs
     equal) the order is ``ts``, then the extras, then the tracked value,
     NULLs last; that order is total, so the result is deterministic.
-    ``slice_unit`` is the ``date_trunc`` unit of the time slices that bound
-    the work of one task.
+
+    Entities with more than ``heavy_events`` rows are cut into time slices
+    of ``slice_unit`` (a ``date_trunc`` unit), which bound the work of one
+    task; the others form one slice each.  ``heavy_events=None`` slices
+    every entity.  The heavy entities are found with one counting pass,
+    checkpointed so that it runs once; if they are too many to broadcast,
+    every entity is sliced.
     """
     order = _order(ts, extras, tracked)
     level = F.col(tracked)
 
-    base = states.select(*partition_cols, *extras, tracked, ts).withColumn(
-        "_t", F.date_trunc(slice_unit, F.col(ts))
+    base = states.select(*partition_cols, *extras, tracked, ts)
+    keyed, entity, restore = null_safe_keys(base, partition_cols)
+    sliced_t = F.date_trunc(slice_unit, F.col(ts))
+    if heavy_events is not None:
+        ensure_checkpoint_dir(states.sparkSession)
+        heavy = (
+            keyed.groupBy(*entity)
+            .count()
+            .where(F.col("count") > heavy_events)
+            .select(*entity, F.lit(True).alias("_heavy"))
+            .checkpoint()
+        )
+        if fits_broadcast(heavy):
+            keyed = keyed.join(F.broadcast(heavy), entity, "left")
+            whole = F.lit("1970-01-01 00:00:00").cast("timestamp")
+            sliced_t = F.when(F.col("_heavy").isNull(), whole).otherwise(sliced_t)
+    keyed = keyed.select(
+        *entity, *extras, tracked, ts,
+        F.coalesce(sliced_t, F.lit("1970-01-01 00:00:00").cast("timestamp")).alias("_tv"),
+        sliced_t.isNull().alias("_tn"),
     )
-    keyed, slice_keys, restore = null_safe_keys(base, [*partition_cols, "_t"])
-    entity = slice_keys[:-2]
-    t_value, t_null = slice_keys[-2:]
+    slice_keys = [*entity, "_tv", "_tn"]
+    t_value, t_null = "_tv", "_tn"
 
     # Deduplicate per slice with a set aggregate: copies collapse map-side
     # before the shuffle (a group of copies never lands in one task), and the
@@ -167,7 +196,7 @@ def change_runs(
     )
 
     return rows.join(carried, slice_keys).select(
-        *restore[:-1],
+        *restore,
         *extras,
         tracked,
         ts,

@@ -122,3 +122,12 @@ def ensure_namespace(spark: SparkSession, table_or_namespace: str, is_table: boo
         namespace = table_or_namespace
     location = f"{work_root(spark)}/namespaces/{namespace}.db"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the work root; return the root."""
+    root = work_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root + "/rdd")
+    return root

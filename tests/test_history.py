@@ -103,14 +103,18 @@ def test_sliced_scan_matches_brute_force(spark):
     src = listens_df(spark, rows)
     df = src.withColumn("ts", src["ts"].cast("timestamp_ntz"))
     base = df.where("userId IS NOT NULL").select("userId", "firstName", "lastName", "gender", "registration", "level", "ts")
-    for unit in ("second", "minute", "year"):
-        got = change_runs(base, ["userId", "firstName", "lastName", "gender"], ["registration"], "level", "ts", slice_unit=unit)
+    # Slice every user, only the heavy ones (user 3 holds most rows), or none.
+    for unit, heavy in (("second", None), ("minute", None), ("year", None), ("second", 100), ("second", 10**6)):
+        got = change_runs(
+            base, ["userId", "firstName", "lastName", "gender"], ["registration"], "level", "ts",
+            slice_unit=unit, heavy_events=heavy,
+        )
         got_rows = [
             (r.userId, r.firstName, r.lastName, r.gender, r.registration, r.level, r.ts, r.changed, r.run)
             for r in got.collect()
         ]
         want = brute_force_runs([r for r in rows if r["userId"] is not None])
-        assert sorted(got_rows, key=repr) == want, unit
+        assert sorted(got_rows, key=repr) == want, (unit, heavy)
 
 
 def test_versions_tile_time_for_ordinary_users(spark):

@@ -64,6 +64,6 @@ def test_history_windows_are_cut_by_time_slice(spark):
     specs = re.findall(r"windowspecdefinition\(([^)]*?)(?:,\s*[a-z_]+#\d+\s+ASC|\s+ASC)", plan)
     partitioned = [s for s in specs if "_k0" in s]
     assert partitioned, "no window over the entity keys"
-    # The row-level windows carry the slice pair (_k4, _n4) besides the user's
-    # key pairs; only the summary window runs per user.
-    assert any("_k4" in s and "_n4" in s for s in partitioned)
+    # The row-level windows carry the time-slice pair (_tv, _tn) besides the
+    # user's key pairs; only the summary window runs per user.
+    assert any("_tv" in s and "_tn" in s for s in partitioned)
