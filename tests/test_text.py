@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import warnings
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,11 @@ def codec_repair(s):
     if not s:
         return s
     try:
-        return s.encode("latin1").decode("unicode-escape").encode("latin1").decode("utf-8").strip('"')
+        # The codec keeps unknown escapes such as \q and warns about them.
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", DeprecationWarning)
+            unescaped = s.encode("latin1").decode("unicode-escape")
+        return unescaped.encode("latin1").decode("utf-8").strip('"')
     except UnicodeError:
         return s.strip('"')
 
