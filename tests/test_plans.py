@@ -67,3 +67,14 @@ def test_history_windows_are_cut_by_time_slice(spark):
     # The row-level windows carry the time-slice pair (_tv, _tn) besides the
     # user's key pairs; only the summary window runs per user.
     assert any("_tv" in s and "_tn" in s for s in partitioned)
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from cadence.operators.joins import fits_broadcast
+
+    small = spark.createDataFrame([(i, "agent") for i in range(10)], "k int, a string")
+    assert fits_broadcast(small, max_rows=10, max_bytes=10_000)
+    assert not fits_broadcast(small, max_rows=9, max_bytes=10_000)
+    wide = spark.createDataFrame([(i, "x" * 5_000) for i in range(10)], "k int, a string")
+    assert not fits_broadcast(wide, max_rows=10, max_bytes=10_000)
+    assert fits_broadcast(spark.createDataFrame([], "k int"), max_rows=0, max_bytes=0)
