@@ -67,7 +67,7 @@ def _level_rows(batches: Iterator[pa.RecordBatch], length: int, before: int, win
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int, carry: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Texts without the words that the windows at `places` cover."""
     for batch in batches:
         for part in slices(batch):
@@ -96,15 +96,16 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                     "text": pa.array(texts, pa.string()),
                     "n_words": pa.array(words.counts.astype(np.int64)),
                     "n_removed": pa.array(removed.astype(np.int64)),
+                    **{name: part.column(name) for name in carry},
                 }
             )
 
 
-def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int = FIRST_LEVEL) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int = FIRST_LEVEL, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every word covered by a `window`-word sequence that also starts in a document with a
     smaller id.
 
-    Takes `doc_id` and `text`; other columns are ignored. Words are runs of bytes other than ASCII
+    Takes `doc_id` and `text`; of the other columns, those named in `carry` are returned too. Words are runs of bytes other than ASCII
     white space, compared as they are. Returns, for each row, `doc_id`, `text` (the cut words go
     with the white space after them; a text that loses nothing is unchanged, null stays null),
     `n_words` and `n_removed`. Empty, null and short texts lose nothing. Rows that repeat an id are
@@ -116,7 +117,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
     compared by 64-bit hashes. A passage shared by very many documents is one skewed join key of
     narrow rows; its smallest id is found with partial aggregates before the shuffle.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carry)
+    documents = whole.select("doc_id", "text")
     lengths = level_lengths(window, first)
     before, survivors = 0, None
     for length in lengths:
@@ -138,5 +140,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
         else:
             survivors = found.groupBy("doc_id").agg(F.collect_list("key").alias("every"), F.collect_list(F.when(F.col("doc_id") > F.col("earliest"), F.col("key"))).alias("later"))
             before = length
-    cut = partial(_cut, window=window)
-    return documents.join(places, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {whole.schema[name].dataType.simpleString()}" for name in carry)
+    return whole.join(places, "doc_id", "left").mapInArrow(partial(_cut, window=window, carry=carry), schema)

@@ -96,11 +96,16 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         yield batch.slice(low, high - low)
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, from one running sum over the bytes."""
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over all prefixes of the bytes, from which the hash of any span follows."""
     _Powers.reach(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _Powers.up[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans, given the running sums of the bytes they lie in."""
     return mix((sums[end] - sums[start]) * _Powers.down[start])
 
 
@@ -117,7 +122,7 @@ def find_words(texts: pa.Array, kept: np.ndarray = NOT_SPACE, lower: bool = Fals
     starts[offsets[filled]] = inside[offsets[filled]]
     ends[offsets[filled + 1] - 1] = inside[offsets[filled + 1] - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(data, offsets, start, end, np.searchsorted(start, offsets), span_hashes(data, start, end))
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), span_hashes(running_sums(data), start, end))
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
