@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cadence.llm.shared import components, saved
+from cadence.llm.shared import components, lowest_reachable, saved
 
 #: Vectors of one label are spread over blocks of about this size; a task compares two blocks.
 BLOCK_ROWS = 1024
@@ -36,20 +36,6 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
     return a[kept], b[kept]
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index reachable from each of `size` nodes."""
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _tile(table: pa.Table, least: float) -> pa.Table:
     """Compare the two blocks of a tile, or one block with itself."""
     table = table.sort_by("vec_id")
@@ -63,7 +49,7 @@ def _tile(table: pa.Table, least: float) -> pa.Table:
         a, b = a[a < b], b[a < b]
     links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
     some = links > 0
-    return pa.table({"vec_id": ids[some], "links": links[some].astype(np.int64), "lowest": ids[_roots(len(ids), a, b)][some]})
+    return pa.table({"vec_id": ids[some], "links": links[some].astype(np.int64), "lowest": ids[lowest_reachable(len(ids), a, b)][some]})
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
