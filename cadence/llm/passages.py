@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from cadence.llm.shared import saved
 from cadence.llm.words import Words, find_words, mix, slices, window_hashes
 
 #: Length in words of the windows of the first level.
@@ -36,7 +37,7 @@ def _window_keys(words: Words, length: int, window: int) -> tuple[np.ndarray, np
         have += step
     text = words.text_of_word
     start = np.flatnonzero(text[: len(keys)] == text[window - 1 :][: len(keys)])
-    return start, keys[start] if length == window else keys[start] >> np.uint64(16)
+    return start, keys[start] if length == window else keys[start] >> np.uint64(24)
 
 
 def _alive(keys: np.ndarray, text: np.ndarray, survivors: pa.Array) -> np.ndarray:
@@ -67,6 +68,19 @@ def _level_rows(batches: Iterator[pa.RecordBatch], length: int, before: int, win
             yield pa.RecordBatch.from_pydict(columns)
 
 
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A 128-bit hash of each text's words in order."""
+    for batch in batches:
+        for part in slices(batch):
+            words = find_words(part.column("text"))
+            place = (np.arange(len(words.start)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64)
+            sums = np.zeros((2, len(place) + 1), np.uint64)
+            for half, salt in enumerate((0x5851F42D4C957F2D, 0x14057B7EF767814F)):
+                np.cumsum(mix(words.hashes ^ mix(place + np.uint64(salt))), out=sums[half, 1:])
+            halves = (sums[:, words.first[1:]] - sums[:, words.first[:-1]]).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_words": pa.array(words.counts.astype(np.int64)), "a": pa.array(halves[0]), "b": pa.array(halves[1])})
+
+
 def _cut(batches: Iterator[pa.RecordBatch], window: int, carry: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Texts without the words that the windows at `places` cover."""
     for batch in batches:
@@ -78,7 +92,8 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, carry: tuple[str, ...])
             cover = np.zeros(len(words.start) + 1, np.int64)
             np.add.at(cover, start, 1)
             np.subtract.at(cover, start + window, 1)
-            gone = np.cumsum(cover[:-1]) > 0
+            copied = pc.fill_null(part.column("copied"), False).to_numpy(zero_copy_only=False)
+            gone = (np.cumsum(cover[:-1]) > 0) | (copied & (words.counts >= window))[words.text_of_word]
             removed = np.bincount(words.text_of_word[gone], minlength=part.num_rows)
             texts = part.column("text").to_pylist()
             for row in np.flatnonzero(removed):
@@ -111,7 +126,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
     `n_words` and `n_removed`. Empty, null and short texts lose nothing. Rows that repeat an id are
     parts of one document: they never count against each other. Rows with a null id are kept whole.
 
-    Windows are compared level by level: a window goes on to twice the length only if its key at
+    Whole copies are found first by a hash of all their words; they lose everything and take no
+    further part. The other documents' windows are compared level by level: a window goes on to twice the length only if its key at
     the present length stands in two documents, and most never do. At the lower levels a window's
     key is its smallest sub-window hash, so that few rows stand for all windows. Sequences are
     compared by 64-bit hashes. A passage shared by very many documents is one skewed join key of
@@ -121,6 +137,10 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
     documents = whole.select("doc_id", "text")
     lengths = level_lengths(window, first)
     before, survivors = 0, None
+    sequences = saved(documents.where("doc_id IS NOT NULL").mapInArrow(_sequences, "doc_id long, n_words long, a long, b long").where(F.col("n_words") >= window), "word-sequences")
+    same = ["n_words", "a", "b"]
+    earliest = sequences.groupBy(*same).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
+    copies = sequences.join(earliest, same).where("doc_id > earliest").groupBy("doc_id").agg(F.min("earliest").alias("copy_of"))
     for length in lengths:
         last = length == window
         if survivors is None:
@@ -138,7 +158,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
         if last:
             places = found.where("doc_id > earliest").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
         else:
-            survivors = found.groupBy("doc_id").agg(F.collect_list("key").alias("every"), F.collect_list(F.when(F.col("doc_id") > F.col("earliest"), F.col("key"))).alias("later"))
+            survivors = found.groupBy("doc_id").agg(F.collect_list("key").alias("every"), F.collect_list(F.when(F.col("doc_id") > F.col("earliest"), F.col("key"))).alias("later")).join(copies, "doc_id", "left_anti")
             before = length
+    places = places.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copied")))
     schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {whole.schema[name].dataType.simpleString()}" for name in carry)
     return whole.join(places, "doc_id", "left").mapInArrow(partial(_cut, window=window, carry=carry), schema)
