@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, functions as F
 from cadence.llm.shared import saved
 from cadence.llm.words import Words, find_words, mix, slices, window_hashes
 
-#: Length in words of the windows of the first level.
-FIRST_LEVEL = 7
+#: Shortest windows in words that a first level may have.
+SHORTEST = 5
 
 
-def level_lengths(window: int, first: int = FIRST_LEVEL) -> list[int]:
-    """Window lengths of the levels: doubled from the first, the last being the full window."""
-    lengths = [min(first, window)]
-    while lengths[-1] < window:
-        lengths.append(min(2 * lengths[-1], window))
+def level_lengths(window: int, shortest: int = SHORTEST) -> list[int]:
+    """Window lengths of the levels: each twice the one before (or one more), up to the full window."""
+    lengths = [window]
+    while lengths[0] // 2 >= shortest:
+        lengths.insert(0, lengths[0] // 2)
     return lengths
 
 
@@ -40,10 +40,13 @@ def _window_keys(words: Words, length: int, window: int) -> tuple[np.ndarray, np
     return start, keys[start] if length == window else keys[start] >> np.uint64(24)
 
 
-def _alive(keys: np.ndarray, text: np.ndarray, survivors: pa.Array) -> np.ndarray:
-    """Which keys are among the survivors of their own text."""
+def _alive(keys: np.ndarray, text: np.ndarray, survivors: pa.Array, later: bool) -> np.ndarray:
+    """Which keys are among the survivors of their own text; `later`: among those that an earlier
+    document has too, which their lowest bit tells."""
     of = pc.list_parent_indices(survivors).to_numpy().astype(np.uint64)
-    own = mix(survivors.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ mix(of))
+    values = survivors.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    chosen = values & np.uint64(1) > 0 if later else slice(None)
+    own = mix((values >> np.uint64(1))[chosen] ^ mix(of[chosen]))
     return np.isin(mix(keys ^ mix(text.astype(np.uint64))), own)
 
 
@@ -55,7 +58,7 @@ def _level_rows(batches: Iterator[pa.RecordBatch], length: int, before: int, win
             start, keys = _window_keys(words, length, window)
             text = words.text_of_word[start]
             if before:
-                kept = _alive(_window_keys(words, before, window)[1], text, part.column("survivors"))
+                kept = _alive(_window_keys(words, before, window)[1], text, part.column("survivors"), places)
                 start, keys, text = start[kept], keys[kept], text[kept]
             if length < window and len(keys):
                 new = np.ones(len(keys), bool)
@@ -116,7 +119,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, carry: tuple[str, ...])
             )
 
 
-def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int = FIRST_LEVEL, carry: tuple[str, ...] = ()) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int = SHORTEST, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every word covered by a `window`-word sequence that also starts in a document with a
     smaller id.
 
@@ -135,7 +138,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
     """
     whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carry)
     documents = whole.select("doc_id", "text")
-    lengths = level_lengths(window, first)
+    lengths = level_lengths(window, shortest)
     before, survivors = 0, None
     sequences = saved(documents.where("doc_id IS NOT NULL").mapInArrow(_sequences, "doc_id long, n_words long, a long, b long").where(F.col("n_words") >= window), "word-sequences")
     same = ["n_words", "a", "b"]
@@ -143,22 +146,19 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, first: int =
     copies = sequences.join(earliest, same).where("doc_id > earliest").groupBy("doc_id").agg(F.min("earliest").alias("copy_of"))
     for length in lengths:
         last = length == window
-        if survivors is None:
-            every = later = documents
-        else:
-            every = documents.join(survivors.select("doc_id", F.col("every").alias("survivors")), "doc_id", "left")
-            later = documents.join(survivors.select("doc_id", F.col("later" if last else "every").alias("survivors")), "doc_id", "left")
+        texts = documents if survivors is None else documents.join(survivors, "doc_id", "left")
         rows = partial(_level_rows, length=length, before=before, window=window)
         repeated = (
-            every.mapInArrow(partial(rows, places=False), "key long, doc_id long")
+            texts.mapInArrow(partial(rows, places=False), "key long, doc_id long")
             .groupBy("key").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
             .where("earliest < latest").select("key", "earliest")
         )
-        found = later.mapInArrow(partial(rows, places=last), "key long, doc_id long" + ", place int" * last).join(repeated, "key")
+        found = texts.mapInArrow(partial(rows, places=last), "key long, doc_id long" + ", place int" * last).join(repeated, "key")
         if last:
             places = found.where("doc_id > earliest").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
         else:
-            survivors = found.groupBy("doc_id").agg(F.collect_list("key").alias("every"), F.collect_list(F.when(F.col("doc_id") > F.col("earliest"), F.col("key"))).alias("later")).join(copies, "doc_id", "left_anti")
+            marked = F.col("key") * 2 + (F.col("doc_id") > F.col("earliest")).cast("int")
+            survivors = found.groupBy("doc_id").agg(F.collect_list(marked).alias("survivors")).join(copies, "doc_id", "left_anti")
             before = length
     places = places.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copied")))
     schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {whole.schema[name].dataType.simpleString()}" for name in carry)

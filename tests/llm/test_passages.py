@@ -21,8 +21,8 @@ def by_hand(rows, window):
 
 
 def test_levels_double_up_to_the_window():
-    assert level_lengths(13, 7) == [7, 13]
-    assert level_lengths(50, 6) == [6, 12, 24, 48, 50]
+    assert level_lengths(13) == [6, 13]
+    assert level_lengths(50, 6) == [6, 12, 25, 50]
     assert level_lengths(5, 7) == [5]
 
 
@@ -39,8 +39,8 @@ def test_matches_brute_force(spark, prose):
         rows.append((i * 3 + 1, rng.choice([" ", "\n", "\t  "]).join(parts)))
     same = "é " + prose(7, 30)
     rows += [(2000, same), (2001, same), (2002, same.upper()), (2003, ""), (2004, None), (2005, "x" * 100_000), (2006, "a " * 5000), (2007, "a " * 40)]
-    for window, first in ((13, 7), (13, 3), (26, 4)):
-        got = {r.doc_id: (r.n_words, r.n_removed, " ".join(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window, first).collect()}
+    for window, shortest in ((13, 5), (13, 3), (26, 4)):
+        got = {r.doc_id: (r.n_words, r.n_removed, " ".join(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window, shortest).collect()}
         assert got == by_hand(rows, window)
 
 
