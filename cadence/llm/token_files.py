@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -90,23 +91,14 @@ def _encoder(path: str) -> WordMemo:
     """Ids of white-space-separated words; the tokenizer never joins text across white space."""
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
     tokenizer = Tokenizer.from_file(path)
-    mark_id, mark = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
 
     def encode(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = texts_of(words, which)
-        alone = [k for k, t in enumerate(texts) if mark is None or "<" in t]
-        own = {k: tokenizer.encode(texts[k], add_special_tokens=False).ids for k in alone}
-        # One call for all other words, parted by a special token that none of them holds.
-        joined = np.array(tokenizer.encode("".join(f"{'' if k in own else t} {mark} " for k, t in enumerate(texts)), add_special_tokens=False).ids if mark else [], np.uint32)
-        marks = joined == mark_id
-        length = np.diff(np.flatnonzero(marks), prepend=-1) - 1 if mark else np.zeros(len(texts), np.int64)
-        if not own:
-            return joined[~marks], length
-        parts = np.split(joined[~marks], np.cumsum(length)[:-1])
-        for k, ids in own.items():
-            parts[k], length[k] = np.array(ids, np.uint32), len(ids)
-        return np.concatenate([np.empty(0, np.uint32), *parts]), length
+        found = []
+        for low in range(0, len(which), 4096):
+            found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts_of(words, which[low : low + 4096]), add_special_tokens=False)]
+        return np.concatenate([np.empty(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
 
     return WordMemo(encode)
 
