@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.keys import surrogate_key
-from cadence.operators.joins import lookup_side
 
 
 def with_unknown_member(members: DataFrame, unknown: dict[str, object]) -> DataFrame:
@@ -47,11 +46,11 @@ def lookup_with_default(
 
     Equality is exact (case and white space matter) unless ``trim_codes``
     trims the seed codes first; unmatched and NULL values get ``default``
-    for both.  The seed side is broadcast when its size allows.
+    for both.
     """
-    seed_code = F.trim(F.col(code)) if trim_codes else F.col(code)
+    seed_code = F.regexp_replace(F.col(code), r"^\s+|\s+$", "") if trim_codes else F.col(code)
     seed = codes.select(seed_code.alias("_code"), F.col(name).alias("_name"))
-    joined = df.join(lookup_side(seed), df[on] == F.col("_code"), "left")
+    joined = df.join(seed, df[on] == F.col("_code"), "left")
     return joined.select(
         *[df[c] for c in df.columns],
         F.coalesce(F.col("_code"), F.lit(default)).alias(code),

@@ -30,14 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cadence.operators.joins import fits_broadcast
-from cadence.session import ensure_checkpoint_dir
 
 OPEN_END = "9999-12-31"
-DEFAULT_SLICE = "minute"
-# Entities with more events than this are cut into time slices; the others
-# are one slice each, so their work stays bounded by this many events.
-HEAVY_EVENTS = 100_000
+DEFAULT_SLICE = "day"
 
 
 def _epoch() -> Column:
@@ -96,7 +91,6 @@ def change_runs(
     ts: str,
     slice_unit: str = DEFAULT_SLICE,
     first_default: str = "NA",
-    heavy_events: int | None = HEAVY_EVENTS,
 ) -> DataFrame:
     """Distinct states of ``(partition_cols, extras, tracked, ts)`` with
     ``changed`` (int 0/1) and ``run`` (bigint).
@@ -105,12 +99,8 @@ def change_runs(
     equal) the order is ``ts``, then the extras, then the tracked value,
     NULLs last; that order is total, so the result is deterministic.
 
-    Entities with more than ``heavy_events`` rows are cut into time slices
-    of ``slice_unit`` (a ``date_trunc`` unit), which bound the work of one
-    task; the others form one slice each.  ``heavy_events=None`` slices
-    every entity.  The heavy entities are found with one counting pass,
-    checkpointed so that it runs once; if they are too many to broadcast,
-    every entity is sliced.
+    Every entity is cut into time slices of ``slice_unit`` (a ``date_trunc``
+    unit), which bound the work of one task whatever an entity's size.
     """
     order = _order(ts, extras, tracked)
     level = F.col(tracked)
@@ -118,19 +108,6 @@ def change_runs(
     base = states.select(*partition_cols, *extras, tracked, ts)
     keyed, entity, restore = null_safe_keys(base, partition_cols)
     sliced_t = F.date_trunc(slice_unit, F.col(ts))
-    if heavy_events is not None:
-        ensure_checkpoint_dir(states.sparkSession)
-        heavy = (
-            keyed.groupBy(*entity)
-            .count()
-            .where(F.col("count") > heavy_events)
-            .select(*entity, F.lit(True).alias("_heavy"))
-            .checkpoint()
-        )
-        if fits_broadcast(heavy):
-            keyed = keyed.join(F.broadcast(heavy), entity, "left")
-            whole = F.lit("1970-01-01 00:00:00").cast("timestamp")
-            sliced_t = F.when(F.col("_heavy").isNull(), whole).otherwise(sliced_t)
     keyed = keyed.select(
         *entity, *extras, tracked, ts,
         F.coalesce(sliced_t, F.lit("1970-01-01 00:00:00").cast("timestamp")).alias("_tv"),
@@ -139,19 +116,8 @@ def change_runs(
     slice_keys = [*entity, "_tv", "_tn"]
     t_value, t_null = "_tv", "_tn"
 
-    # Deduplicate per slice with a set aggregate: copies collapse map-side
-    # before the shuffle (a group of copies never lands in one task), and the
-    # shuffle is by the slice key, which the windows below need anyway.  A
-    # slice holds one entity's states of one time unit, which bounds its set.
-    # Every branch below reads the same columns from this shuffle, so Spark
-    # reuses it instead of recomputing the states.
-    state = F.struct(*[F.col(c) for c in (ts, *extras, tracked)])
-    sliced = (
-        keyed.groupBy(*slice_keys)
-        .agg(F.collect_set(state).alias("_states"))
-        .select(*slice_keys, F.explode("_states").alias("_s"))
-        .select(*slice_keys, *[F.col(f"_s.{c}").alias(c) for c in (ts, *extras, tracked)])
-    )
+    # Copies collapse before the shuffle.  Every branch below reads the same rows.
+    sliced = keyed.distinct()
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     prev = F.lag(level).over(in_slice)
     rn = F.row_number().over(in_slice)

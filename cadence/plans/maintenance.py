@@ -1,7 +1,7 @@
 """Table maintenance: small-file compaction and snapshot retention.
 
 Compaction rewrites a partitioned table into a new location with fewer,
-larger files per partition and then points the table there; rows never
+larger files per partition, which then takes the table's name; rows never
 change.  Retention works on a table of snapshot commits and a listing of
 the files each snapshot references: it marks which snapshots expire and
 lists the files only expired snapshots reference.  Nothing is deleted.
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.operators.joins import lookup_side
+from cadence.session import run_folder, time_limit
 from cadence.sources.tables import file_inventory
 
 AS_OF = dt.datetime(2024, 4, 4, 0, 0, 0)
@@ -63,7 +63,7 @@ def expired_snapshots(
         .where(F.col("_rank") <= retain_last)
         .select("snapshot_id", F.lit(True).alias("_retained"))
     )
-    marked = snapshots.join(lookup_side(retained), "snapshot_id", "left")
+    marked = snapshots.join(retained, "snapshot_id", "left")
     expired = (F.col("committed_at") < cutoff) & F.col("_retained").isNull()
     return marked.select("snapshot_id", "table_name", "committed_at", expired.alias("expired"))
 
@@ -71,7 +71,7 @@ def expired_snapshots(
 def reclaimable_files(status: DataFrame, files: DataFrame) -> DataFrame:
     """Files referenced by expired snapshots of a table and by none of its
     kept snapshots, with size and record count from the listing."""
-    marks = lookup_side(status.select("snapshot_id", "table_name", "expired"))
+    marks = status.select("snapshot_id", "table_name", "expired")
     refs = files.join(marks, "snapshot_id")
     per_file = refs.groupBy("table_name", "file_path").agg(
         F.bool_and("expired").alias("_only_expired"),
@@ -133,8 +133,9 @@ def compact_table(
     target_file_bytes: int = TARGET_FILE_BYTES,
     new_location: str | None = None,
 ) -> str:
-    """Rewrite ``table`` with fewer, larger files per partition, then switch
-    the table to the new location.  Returns that location.
+    """Rewrite ``table`` with fewer, larger files per partition, and give the
+    copy the table's name.  Returns the copy's location.  The old files stay,
+    as a table named ``<table>_replaced_<tag>``.
 
     Each partition gets ``min(files, ceil(bytes / target_file_bytes))``
     output files, so no partition ends with more files than before.  Rows
@@ -159,7 +160,7 @@ def compact_table(
     data = spark.table(table)
     # One row per partition value; for the lake's month/day/hour layout that
     # is at most 12 * 31 * 24 (+ NULL) rows, and the size check confirms it.
-    slots = lookup_side(slots)
+    slots = slots
     cond = None
     for c in partition_cols:
         part = data[c].eqNullSafe(F.col(f"_p_{c}"))
@@ -172,8 +173,46 @@ def compact_table(
     row_hash = F.xxhash64(F.spark_partition_id(), *[data[c] for c in data.columns])
     slot = F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)))
     laid_out = sized.withColumn("_slot", slot).repartition(*partition_cols, "_slot")
-    laid_out.select(*data.columns).write.partitionBy(*partition_cols).parquet(target)
-
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(table)
+    # The catalog keeps a location for every partition, so the copy becomes a
+    # table of its own and takes over the name.
+    tag = uuid.uuid4().hex[:8]
+    copy, old = f"{table}_compacted_{tag}", f"{table}_replaced_{tag}"
+    laid_out.select(*data.columns).write.partitionBy(*partition_cols).option("path", target).saveAsTable(copy)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {copy} RENAME TO {table}")
     return target
+
+
+def iceberg_maintenance_calls(table: str, as_of: dt.datetime, max_age: dt.timedelta = MAX_AGE, retain_last: int = RETAIN_LAST) -> list[str]:
+    """The statements that compact an Iceberg table and then expire its old snapshots.
+
+    ``table`` is ``catalog.namespace.name``; run the statements in order with ``spark.sql``.
+    """
+    catalog, name = table.split(".", 1)
+    before = (as_of - max_age).isoformat(sep=" ")
+    return [
+        f"CALL {catalog}.system.rewrite_data_files(table => '{name}')",
+        f"CALL {catalog}.system.expire_snapshots(table => '{name}', older_than => TIMESTAMP '{before}', retain_last => {retain_last})",
+    ]
+
+
+def maintain_table(
+    spark: SparkSession,
+    table: str,
+    partition_cols: Sequence[str],
+    snapshots: DataFrame,
+    files: DataFrame,
+    as_of: dt.datetime = AS_OF,
+    limit_seconds: float = STEP_LIMIT_SECONDS,
+) -> DataFrame:
+    """Compact a table, then decide which snapshots expire; each step is cancelled at the limit.
+
+    Returns the retention summary per table, computed within its limit.
+    """
+    with time_limit(spark, limit_seconds, "compact"):
+        compact_table(spark, table, partition_cols)
+    with time_limit(spark, limit_seconds, "expire"):
+        status = expired_snapshots(snapshots, as_of)
+        path = run_folder(spark, "retention")
+        retention_summary(status, reclaimable_files(status, files)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -23,7 +23,7 @@ from cadence.operators.history import (
     open_versions,
     scd2_versions,
 )
-from cadence.operators.joins import lookup_side, point_in_time_join, user_day_matches
+from cadence.operators.joins import point_in_time_join, user_day_matches
 
 USER_PARTITION = ("userId", "firstName", "lastName", "gender")
 USER_EXTRAS = ("registration",)
@@ -41,9 +41,8 @@ UNKNOWN_SONG = {
 UNKNOWN_LOCATION = {"city": "NA", "stateCode": "NA", "stateName": "NA", "latitude": 0.0, "longitude": 0.0}
 UNKNOWN_AGENT = {"userAgent": "NA"}
 
-# The hourly calendar starts here and has at most this many hours.
+# The hourly calendar starts here.
 CALENDAR_START = "2018-10-01 00:00:00"
-CALENDAR_HOURS = 100_000
 
 def listen_view(listens: DataFrame) -> DataFrame:
     """Listens with ``ts`` as UTC wall-clock time and ``userId`` as bigint."""
@@ -168,6 +167,11 @@ def dim_songs(songs: DataFrame) -> DataFrame:
 # --------------------------------------------------------- listen dimensions
 
 
+def _measured(name: str) -> Column:
+    """A text with its length in front, so that a hyphen inside it cannot pass for one between parts."""
+    return F.concat(F.length(name), F.lit(":"), name)
+
+
 def dim_location(listens: DataFrame, state_codes: DataFrame, trim_codes: bool = False) -> DataFrame:
     """Distinct listen places with the state resolved through the seed.
 
@@ -180,7 +184,7 @@ def dim_location(listens: DataFrame, state_codes: DataFrame, trim_codes: bool =
         "city", "stateCode", "stateName", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")
     ).distinct()
     return keyed_dimension(
-        members, "locationKey", ["latitude", "longitude", "city", "stateName"], UNKNOWN_LOCATION
+        members, "locationKey", ["latitude", "longitude", *map(_measured, ("city", "stateName"))], UNKNOWN_LOCATION
     )
 
 
@@ -205,30 +209,25 @@ def state_lookup(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ calendar
 
 
-def _calendar_end(as_of: dt.date | str, hours: int = CALENDAR_HOURS, start: str = CALENDAR_START):
-    as_of = dt.date.fromisoformat(str(as_of)[:10])
-    first = dt.datetime.fromisoformat(start)
-    cap = first + dt.timedelta(hours=hours)
-    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    return min(cap, end)
+def _calendar_end(as_of: dt.date | str) -> dt.datetime:
+    return dt.datetime.combine(dt.date.fromisoformat(str(as_of)[:10]) + dt.timedelta(days=1), dt.time())
 
 
 def dim_datetime(
     spark: SparkSession,
     as_of: dt.date | str,
     start: str = CALENDAR_START,
-    hours: int = CALENDAR_HOURS,
 ) -> DataFrame:
-    """Hourly calendar from ``start`` to the end of ``as_of``, at most ``hours`` rows.
+    """Hourly calendar from ``start`` to the end of ``as_of``.
 
     ``dateKey`` is seconds since 1970-01-01; ``dayOfWeek`` is ISO (Monday
     1); ``weekOfYear`` is the ISO week and ``year`` the calendar year.
     """
-    end = _calendar_end(as_of, hours, start)
+    hours = max(0, -(-int((_calendar_end(as_of) - dt.datetime.fromisoformat(start)).total_seconds()) // 3600))
     date = F.timestamp_add("HOUR", F.col("id"), F.lit(start).cast("timestamp_ntz"))
     hours_df = spark.range(hours).select(date.alias("date"))
     dow = F.weekday("date") + 1
-    return hours_df.where(F.col("date") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")).select(
+    return hours_df.select(
         F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("date")).alias(
             "dateKey"
         ),
@@ -243,14 +242,14 @@ def dim_datetime(
 
 
 def calendar_key(
-    ts, as_of: dt.date | str, start: str = CALENDAR_START, hours: int = CALENDAR_HOURS
+    ts, as_of: dt.date | str, start: str = CALENDAR_START
 ):
     """The calendar's ``dateKey`` for a wall-clock time, NULL outside the calendar.
 
     Equal to looking up ``date_trunc('hour', ts)`` in ``dim_datetime`` but
     computed in place, so the fact table needs no join for it.
     """
-    end = _calendar_end(as_of, hours, start)
+    end = _calendar_end(as_of)
     hour = F.date_trunc("hour", ts).cast("timestamp_ntz")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     inside = (hour >= F.lit(start).cast("timestamp_ntz")) & (
@@ -292,7 +291,7 @@ def fact_streams(
 
     The user lookup is a point-in-time match on (userId, day); the artist,
     song, location and agent lookups are plain equality (NULL matches
-    nothing) against dimensions broadcast when their size allows; the hour
+    nothing); the hour
     key is computed in place.  Unmatched lookups give NULL keys, or with
     ``unknown_members`` the unknown row's key (user and hour excepted).
     ``matches`` may carry ``user_matches(listens, users)`` computed earlier.
@@ -302,23 +301,21 @@ def fact_streams(
     )
     view = view.withColumn("_day", F.to_date("ts")).withColumn("_artist", clean_name("artist"))
 
-    # Usually far smaller than the listens: broadcast when the check allows,
-    # so the listens are not shuffled at all; else a shuffle join on (user, day).
     if matches is None:
         matches = user_matches(listens, users)
-    rows = view.join(lookup_side(matches), ["userId", "_day"], "left")
+    rows = view.join(matches, ["userId", "_day"], "left")
 
-    art = lookup_side(artists.select(F.col("name").alias("_a_name"), "artistKey"))
+    art = artists.select(F.col("name").alias("_a_name"), "artistKey")
     rows = rows.join(art, rows["_artist"] == art["_a_name"], "left")
 
-    sng = lookup_side(
+    sng = (
         songs.select(F.col("artistName").alias("_s_artist"), F.col("title").alias("_s_title"), "songKey")
     )
     rows = rows.join(
         sng, (rows["_artist"] == sng["_s_artist"]) & (rows["song"] == sng["_s_title"]), "left"
     )
 
-    loc = lookup_side(
+    loc = (
         locations.select(
             F.col("city").alias("_l_city"), F.col("stateCode").alias("_l_state"),
             F.col("latitude").alias("_l_lat"), F.col("longitude").alias("_l_lon"), "locationKey",
@@ -331,7 +328,7 @@ def fact_streams(
         "left",
     )
 
-    agt = lookup_side(agents.select(F.col("userAgent").alias("_u_agent"), "userAgentKey"))
+    agt = agents.select(F.col("userAgent").alias("_u_agent"), "userAgentKey")
     rows = rows.join(agt, rows["userAgent"] == agt["_u_agent"], "left")
 
     keys = {
@@ -368,7 +365,7 @@ def unknown_member_keys() -> dict[str, str]:
     return {
         "artistKey": md5(UNKNOWN_ARTIST_ID),
         "songKey": md5(UNKNOWN_SONG_ID),
-        "locationKey": md5(loc["latitude"], loc["longitude"], loc["city"], loc["stateName"]),
+        "locationKey": md5(loc["latitude"], loc["longitude"], *(f"{len(loc[c])}:{loc[c]}" for c in ("city", "stateName"))),
         "userAgentKey": md5(UNKNOWN_AGENT["userAgent"]),
     }
 
@@ -392,30 +389,28 @@ def wide_streams(
 ) -> DataFrame:
     """Fact rows joined back (inner) to all six dimensions by key.
 
-    Shared keys multiply rows and a NULL key drops the row.  Dimensions are
-    broadcast when their size allows (the calendar is bounded by
-    construction); a large user dimension is a shuffle join on userKey.
+    Shared keys multiply rows and a NULL key drops the row.
     """
-    u = lookup_side(users.select(
+    u = users.select(
         F.col("userKey").alias("_u_key"), "firstName", "lastName", "gender", "level", "userId",
         F.col("currentRow").alias("currentUserRow"),
-    ))
-    s = lookup_side(songs.select(
+    )
+    s = songs.select(
         F.col("songKey").alias("_s_key"), F.col("duration").alias("songDuration"), "tempo",
         F.col("title").alias("songName"),
-    ))
-    loc = lookup_side(locations.select(
+    )
+    loc = locations.select(
         F.col("locationKey").alias("_l_key"), "city", F.col("stateName").alias("state"),
         "latitude", "longitude",
-    ))
-    cal = F.broadcast(calendar.select(
+    )
+    cal = (calendar.select(
         F.col("dateKey").alias("_d_key"), F.col("date").alias("dateHour"), "dayOfMonth", "dayOfWeek"
     ))
-    art = lookup_side(artists.select(
+    art = artists.select(
         F.col("artistKey").alias("_a_key"), F.col("latitude").alias("artistLatitude"),
         F.col("longitude").alias("artistLongitude"), F.col("name").alias("artistName"),
-    ))
-    agt = lookup_side(agents.select(F.col("userAgentKey").alias("_g_key")))
+    )
+    agt = agents.select(F.col("userAgentKey").alias("_g_key"))
     rows = (
         fact.join(s, fact["songKey"] == s["_s_key"])
         .join(loc, F.col("locationKey") == loc["_l_key"])

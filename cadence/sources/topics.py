@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from cadence.schemas import TOPIC_RECORD
 
 
+# Streams of files otherwise skip files a week older than the newest one.
+ANY_AGE = "36500d"
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where topic records come from.
@@ -71,7 +75,7 @@ def read_topic_stream(
             .options(**source.options)
         )
         return reader.load()
-    reader = spark.readStream.schema(TOPIC_RECORD).options(**source.options)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("maxFileAge", ANY_AGE).options(**source.options)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     return reader.parquet(source.path).where(F.col("topic").isin(*topics))

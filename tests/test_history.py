@@ -103,18 +103,17 @@ def test_sliced_scan_matches_brute_force(spark):
     src = listens_df(spark, rows)
     df = src.withColumn("ts", src["ts"].cast("timestamp_ntz"))
     base = df.where("userId IS NOT NULL").select("userId", "firstName", "lastName", "gender", "registration", "level", "ts")
-    # Slice every user, only the heavy ones (user 3 holds most rows), or none.
-    for unit, heavy in (("second", None), ("minute", None), ("year", None), ("second", 100), ("second", 10**6)):
+    for unit in ("second", "minute", "day", "year"):
         got = change_runs(
             base, ["userId", "firstName", "lastName", "gender"], ["registration"], "level", "ts",
-            slice_unit=unit, heavy_events=heavy,
+            slice_unit=unit,
         )
         got_rows = [
             (r.userId, r.firstName, r.lastName, r.gender, r.registration, r.level, r.ts, r.changed, r.run)
             for r in got.collect()
         ]
         want = brute_force_runs([r for r in rows if r["userId"] is not None])
-        assert sorted(got_rows, key=repr) == want, (unit, heavy)
+        assert sorted(got_rows, key=repr) == want, unit
 
 
 def test_versions_tile_time_for_ordinary_users(spark):
@@ -137,4 +136,5 @@ def test_calendar_golden(spark):
     dec30 = cal[dt.datetime(2024, 12, 30, 23)]
     assert (dec30.weekOfYear, dec30.year, dec30.dayOfWeek) == (1, 2024, 1)
     assert max(cal) == dt.datetime(2024, 12, 30, 23)
-    assert len(models.dim_datetime(spark, dt.date(2040, 1, 1)).collect()) == 100_000
+    far = models.dim_datetime(spark, dt.date(2031, 5, 1)).agg({"date": "max", "dateKey": "count"}).first()
+    assert (far["max(date)"], far["count(dateKey)"]) == (dt.datetime(2031, 5, 1, 23), (dt.date(2031, 5, 2) - dt.date(2018, 10, 1)).days * 24)

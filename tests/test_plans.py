@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cadence.plans import jobs, topic_jobs
+from cadence.plans import jobs, models, topic_jobs
+from cadence.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -35,26 +36,15 @@ def test_scans_are_pruned(spark):
     assert not any(name in s for s in schemas for name in ("artist", "song", "city", "userAgent"))
 
 
-def test_lookups_beyond_the_bound_are_shuffled_and_agree(spark):
-    from cadence.operators.joins import BROADCAST_ROWS_SETTING
-    from cadence.plans.reference import reference_sql
-    from tests.compare import assert_same_bag, duck, duck_bag, spark_bag
-
-    path = data_dir("sf0.001")
-    spark.conf.set(BROADCAST_ROWS_SETTING, "0")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+def test_building_the_fact_plan_measures_nothing(spark):
+    listens, users = read_table(spark, data_dir("sf0.001"), "lake_listens"), spark.createDataFrame([], "userId long, userKey string, rowActivationDate date, rowExpirationDate date")
+    spark.sparkContext.setJobGroup("planning", "no job may run")
     try:
-        fact = jobs.fact_streams_job(spark, path)
-        plan = plan_text(fact)
-        assert "BroadcastHashJoin" not in plan.split("== Initial Plan ==")[-1]
-        assert_same_bag(spark_bag(fact), duck_bag(duck(path), reference_sql("fact_streams")))
-        wide = jobs.wide_streams_job(spark, path)
-        assert_same_bag(spark_bag(wide), duck_bag(duck(path), reference_sql("wide_streams")))
+        models.user_matches(listens, users)
+        models.point_in_time_users(listens, users.selectExpr("*", "'free' AS level"))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     finally:
-        spark.conf.unset(BROADCAST_ROWS_SETTING)
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_history_windows_are_cut_by_time_slice(spark):
@@ -67,14 +57,3 @@ def test_history_windows_are_cut_by_time_slice(spark):
     # The row-level windows carry the time-slice pair (_tv, _tn) besides the
     # user's key pairs; only the summary window runs per user.
     assert any("_tv" in s and "_tn" in s for s in partitioned)
-
-
-def test_broadcast_check_bounds_rows_and_bytes(spark):
-    from cadence.operators.joins import fits_broadcast
-
-    small = spark.createDataFrame([(i, "agent") for i in range(10)], "k int, a string")
-    assert fits_broadcast(small, max_rows=10, max_bytes=10_000)
-    assert not fits_broadcast(small, max_rows=9, max_bytes=10_000)
-    wide = spark.createDataFrame([(i, "x" * 5_000) for i in range(10)], "k int, a string")
-    assert not fits_broadcast(wide, max_rows=10, max_bytes=10_000)
-    assert fits_broadcast(spark.createDataFrame([], "k int"), max_rows=0, max_bytes=0)

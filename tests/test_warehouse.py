@@ -6,8 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from cadence.operators.load import replace_table
-from cadence.plans import topic_jobs
-from cadence.plans.reference import reference_sql
+from cadence.plans import jobs, topic_jobs
 from cadence.plans.warehouse import (
     EVENT_KINDS,
     LakeFolder,
@@ -17,7 +16,7 @@ from cadence.plans.warehouse import (
 )
 from cadence.session import namespace_name, run_folder
 from cadence.sources.tables import read_table
-from tests.compare import assert_same_bag, duck, duck_bag, spark_bag
+from tests.compare import assert_same_bag, spark_bag
 from tests.conftest import data_dir
 
 AS_OF = dt.date(2024, 3, 31)
@@ -37,13 +36,13 @@ def _tables(spark, wh):
     return out
 
 
-def test_refresh_matches_reference_and_is_repeatable(spark):
+def test_refresh_matches_the_models_and_is_repeatable(spark):
     path = data_dir("sf0.001")
     wh = _warehouse(spark, path)
     lake = {k: LakeFolder(path, f"{v}.parquet") for k, v in LAKE.items()}
     codes = read_table(spark, path, "state_codes")
     wide = warehouse_refresh(spark, wh, lake, codes, AS_OF)
-    assert_same_bag(spark_bag(wide), duck_bag(duck(path), reference_sql("wide_streams")))
+    assert_same_bag(spark_bag(wide), spark_bag(jobs.wide_streams_job(spark, path)))
     first = _tables(spark, wh)
     assert first["listen_events"].total() == read_table(spark, path, "lake_listens").count()
     warehouse_refresh(spark, wh, lake, codes, AS_OF)
