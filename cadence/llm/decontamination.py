@@ -66,16 +66,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -
     known = items.select("n_words", F.posexplode(_shingles("item_words")).alias("item_at", "shingle")).distinct()
     probes = documents.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.posexplode(_shingles("words", STRIDE)).alias("probe", "shingle"))
     hits = saved(probes.join(known, "shingle").select("doc_id", (F.col("probe") * STRIDE - F.col("item_at")).alias("start"), "n_words").distinct(), "benchmark-hits")
+    # Hits grow with the documents, so they are never a side to broadcast.
     places = hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
     windows = (
-        documents.join(places, "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), "places")
+        documents.join(places.hint("merge"), "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), "places")
         .select("doc_id", F.explode(F.expr("transform(places, p -> struct(greatest(p.start, 0) AS start, p.n_words AS n_words, slice(words, greatest(p.start, 0) + 1, p.n_words + least(p.start, 0)) AS words))")).alias("w"))
         .select("doc_id", "w.*").withColumn("simhash", fingerprint("words"))
     )
     items = items.withColumn("simhash", fingerprint("item_words")).withColumnRenamed("simhash", "item_simhash")
     near = (
         _blocks(windows).join(_blocks(items.withColumn("simhash", F.col("item_simhash"))).drop("simhash"), ["n_words", "block", "bits"])
-        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash"))) <= RADIUS)
+        .withColumn("apart", F.col("simhash").bitwiseXOR(F.col("item_simhash")))
+        .where(F.bit_count("apart") <= RADIUS)
+        .where(F.expr(f"forall(sequence(0, {RADIUS}), k -> k >= block OR shiftrightunsigned(apart, k * {BLOCK_BITS}) & {2**BLOCK_BITS - 1} != 0)"))  # each pair once
         .select("doc_id", "item_id", "start", "n_words", _shingles("words").alias("a"), _shingles("item_words").alias("b"))
     )
     return near.withColumn("similarity", _similarity("a", "b")).where(F.col("similarity") >= least).groupBy("doc_id", "item_id", "start", "n_words").agg(F.max("similarity").alias("similarity"))
