@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cadence.llm.shared import components, saved
+from cadence.llm.shared import components, lowest_reachable, saved
 from cadence.llm.words import Words, find_words, mix, slices, window_hashes
 
 #: Hash values that a sketch retains.
@@ -18,6 +18,10 @@ SKETCH_SIZE = 40
 RUN = 3
 #: Sets of up to this size are keyed by themselves without one member.
 SMALL_SET = 5
+#: Texts, and bytes of text, that one side of a tile holds on average at most.
+TILE_TEXTS, TILE_BYTES = 1000, 8 << 20
+#: Distinct shingles that a tile compares at a time.
+TILE_COLUMNS = 4096
 
 
 def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -83,6 +87,51 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, length:
     )
 
 
+def _tile_links(tile: pa.Table, length: int, percent: int) -> pa.Table:
+    """Join up the texts of two blocks by the links between the blocks: one row (a, b) hangs each
+    text on the first one that it reaches, however many links there are."""
+    sets = [s for batch in tile.combine_chunks().to_batches() for part in slices(batch) for s in shingle_sets(find_words(part.column("text"), lower=True), length)]
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    block = tile.column("block").to_numpy()
+    low, high = (np.flatnonzero(block == tile.column(side)[0].as_py()) for side in ("low", "high"))
+    common = np.zeros((len(low), len(high)), np.float32)
+    for begin in range(0, int(shared.sum()), TILE_COLUMNS):
+        own = slice(*np.searchsorted(column, [begin, begin + TILE_COLUMNS]))
+        holds = np.zeros((len(sets), TILE_COLUMNS), np.float32)
+        holds[row[own], column[own] - begin] = 1
+        common += holds[low] @ holds[high].T
+    a, b = np.nonzero(common * 100.0 >= (sizes[low][:, None] + sizes[high] - common) * float(percent))
+    root = lowest_reachable(len(sets), low[a], high[b])
+    hung = np.flatnonzero(root != np.arange(len(sets)))
+    ids = tile.column("doc_id").to_numpy()
+    return pa.table({"a": pa.array(ids[hung], pa.int64()), "b": pa.array(ids[root[hung]], pa.int64())})
+
+
+def _compared_in_tiles(groups: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (a, b) that join up the members of each group (pivot, doc_id) as far as they are alike.
+
+    A group's members are dealt over blocks of bounded size, and each pair of blocks is a tile that
+    one task compares on the full sets. Only the members travel, never their pairs.
+    """
+    members = groups.join(texts.select("doc_id", F.octet_length("text").alias("size")), "doc_id")
+    blocks = members.groupBy("pivot").agg(F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_BYTES)).cast("int").alias("blocks"))
+    dealt = (
+        groups.join(blocks, "pivot").withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("pivot", "doc_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _tile_links(tile, length, percent)
+
+    return dealt.join(texts, "doc_id").groupBy("pivot", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
     """(key, doc_id) of every key that at least two sets have.
 
@@ -125,18 +174,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = saved(documents.join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "listed-texts")
     central = lists.groupBy("doc_id").agg(F.sum("length").alias("weight"))
     pivots = lists.join(central, "doc_id").groupBy("key").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("top")).select("key", (-F.col("top.col2")).alias("pivot"))
-    first = lists.join(pivots, "key").where("doc_id != pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-    confirmed = partial(_confirmed, sketches=distinct, texts=texts, length=shingle_words, percent=percent)
-    links = saved(confirmed(first), "near-links")
-
-    grouped = lists.join(components(links), F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    split = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    open_lists = grouped.join(split, "key")
-    rest = (
-        open_lists.toDF("key", "a", "part_a").join(open_lists.toDF("key", "b", "part_b"), "key")
-        .where("a < b AND part_a != part_b").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    )
-    linked = components(links.unionByName(confirmed(rest)))
+    groups = saved(lists.join(pivots, "key").select("pivot", "doc_id").distinct(), "groups")
+    first = groups.where("doc_id != pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+    links = saved(_confirmed(first, distinct, texts, shingle_words, percent), "near-links")
+
+    parts = groups.join(components(links), F.col("doc_id") == F.col("node"), "left").select("pivot", F.coalesce("component", "doc_id").alias("part"))
+    split = parts.groupBy("pivot").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("pivot")
+    more = saved(_compared_in_tiles(groups.join(split, "pivot"), texts, shingle_words, percent), "tile-links")
+    linked = components(links.unionByName(more))
     return (
         sketches.join(classes, same, "left").join(linked, F.col("own_class") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "own_class", "doc_id")).alias("component_id"))
