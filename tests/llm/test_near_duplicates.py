@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from cadence.llm import near_duplicates as module
 from cadence.llm.near_duplicates import near_duplicates
 
 
@@ -24,7 +25,7 @@ def classes_by_hand(rows, n, percent=80):
     return {i: (len(sets[i]), top(i)) for i in sets}
 
 
-def test_matches_all_pairs(spark, prose):
+def test_matches_all_pairs(spark, prose, monkeypatch):
     rng = random.Random(2)
     rows = []
     for i in range(260):
@@ -34,7 +35,8 @@ def test_matches_all_pairs(spark, prose):
         rows.append((1000 - 3 * i, " ".join(words)))
     rows += [(i, "a b c d e f"[: rng.randrange(12)]) for i in range(2000, 2030)]
     rows += [(3000, None), (3001, ""), (3002, " \n"), (3003, "One"), (3004, "one "), (3005, "ÉTÉ"), (3006, "été"), (3007, "same " * 9000), (3008, "same " * 3)]
-    for n in (2, 5):
+    for n, tile_texts in ((2, 1000), (5, 3)):
+        monkeypatch.setattr(module, "TILE_TEXTS", tile_texts)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), n).collect()}
         assert got == classes_by_hand(rows, n)
 
