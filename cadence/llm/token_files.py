@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -14,12 +14,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cadence.llm.memo import WordMemo, texts_of
-from cadence.llm.words import Words, find_words, slices
+from cadence.llm.words import LOWER, NOT_SPACE, Words, running_sums, slices, span_hashes, text_bytes
 
 MAGIC = b"DAC1"
 #: 64-bit words of a bitmap between two entries of its rank directory.
 RANK_STEP = 8
 
+#: Kinds of bytes: 1 ASCII letters, 2 digits, 3 signs, 4 white space, 0 all that may act on neighbours.
+KINDS = np.zeros(256, np.uint8)
+KINDS[0x21:0x7F] = 3
+KINDS[0x30:0x3A] = 2
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+KINDS[[ord("'"), ord("|")]] = 0
+KINDS[~NOT_SPACE] = 4
+
+#: Whether a text is cut between two neighbouring kinds.
+PARTED = ~np.eye(5, dtype=bool)
+PARTED[0, :4] = PARTED[:4, 0] = False
+PARTED[2, 2] = True
+
 
 def pack_codes(ids: np.ndarray) -> bytes:
     """Write ids level by level, one byte of each id per level.
@@ -86,19 +99,45 @@ class CodeReader:
         return out
 
 
+def _find_pieces(texts: pa.Array) -> Words:
+    """Cut texts at white space and where ASCII letters, digits and signs meet.
+
+    The tokenizer cuts there too and ignores case, so that far fewer distinct pieces than words are
+    left. Apostrophes (contractions), bars (control tokens) and characters beyond ASCII can act on
+    their neighbours; there, nothing is cut.
+    """
+    data, offsets = text_bytes(texts)
+    if not (data == ord("|")).any():  # a control token counts in its exact case only
+        accented = np.append(data[1:] >= 0x80, False)  # an accent joins some letters in one case only
+        data = np.where(accented, data, LOWER[data])
+    kind = KINDS[data]
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = PARTED[kind[:-1], kind[1:]]
+    cut[offsets] = True
+    inside = NOT_SPACE[data]
+    start, end = np.flatnonzero(cut[:-1] & inside), np.flatnonzero(cut[1:] & inside) + 1
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), span_hashes(running_sums(data), start, end))
+
+
 @lru_cache(1)
 def _encoder(path: str) -> WordMemo:
-    """Ids of white-space-separated words; the tokenizer never joins text across white space."""
+    """Ids of pieces; a piece of ASCII letters needs no normalising and goes straight to the model."""
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
     tokenizer = Tokenizer.from_file(path)
+    model = tokenizer.model
 
     def encode(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for low in range(0, len(which), 4096):
-            found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts_of(words, which[low : low + 4096]), add_special_tokens=False)]
-        return np.concatenate([np.empty(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
+        ids, counts = array("I"), np.empty(len(which), np.int64)
+        for k, text in enumerate(texts_of(words, which)):
+            if text.isascii() and text.isalpha():
+                found = [token.id for token in model.tokenize(text.lower())]
+            else:
+                found = tokenizer.encode(text, add_special_tokens=False).ids
+            ids.extend(found)
+            counts[k] = len(found)
+        return np.array(ids, np.uint32), counts
 
     return WordMemo(encode)
 
@@ -107,7 +146,7 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     number = 0
     for batch in batches:
         for part in slices(batch):
-            ids, counts = _encoder(path).sequences(find_words(part.column("text")))
+            ids, counts = _encoder(path).sequences(_find_pieces(part.column("text")))
             closed = np.insert(ids, np.cumsum(counts), end_id)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -125,8 +164,8 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Encode every text and write the ids, in ascending order of `doc_id`, as Parquet files.
 
-    Takes `doc_id` and `text` and a file of the tokenizers library whose vocabulary drops white
-    space; `end_id` closes each document. A null text is empty. Each row of the files is a block of
+    Takes `doc_id` and `text` and a file of the tokenizers library that ignores case, drops white
+    space and parts letters, single digits and signs; `end_id` closes each document. A null text is empty. Each row of the files is a block of
     neighbouring documents: `part` and `number` order the blocks, `doc_ids` and `lengths` list its
     documents, and `codes` holds its ids (see `pack_codes`). Null ids come first; rows that repeat
     an id stand next to each other in any order.
@@ -145,7 +184,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {
                     "doc_id": batch.column("doc_ids")[k].values,
                     "start": pa.array(batch.column("base")[k].as_py() + np.cumsum(lengths) - lengths),
-                    "ids": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(ids[np.arange(len(ids))].astype(np.int32))),
+                    "ids": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(4 * np.append(0, np.cumsum(lengths))), pa.py_buffer(ids[np.arange(len(ids))].astype("<u4"))]).cast(pa.binary()),
                 }
             )
 
@@ -160,18 +199,13 @@ def _block_bases(files: DataFrame) -> DataFrame:
 
 
 def read_token_files(spark, path: str) -> DataFrame:
-    """The documents of token files: `doc_id`, `start` (ids of all documents before) and `ids`."""
-    return _block_bases(spark.read.parquet(path)).mapInArrow(_unpacked, "doc_id long, start long, ids array<int>")
-
+    """The documents of token files: `doc_id`, `start` (ids of all documents before) and `ids`.
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, ends = batch.column("ids"), batch.column("ids").offsets.to_numpy()
-        data = ids.values.to_numpy().astype("<u4")
-        sums = [zlib.crc32(data[low:high]) for low, high in zip(ends[:-1], ends[1:], strict=True)]
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "start": batch.column("start"), "n_tokens": pa.array(np.diff(ends).astype(np.int64)), "ids_crc32": pa.array(sums, pa.int64())})
+    `ids` is binary, as training loaders map it: little-endian unsigned 32-bit integers.
+    """
+    return _block_bases(spark.read.parquet(path)).mapInArrow(_unpacked, "doc_id long, start long, ids binary")
 
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """`doc_id`, `start`, `n_tokens` and `ids_crc32` (unsigned, of little-endian 32-bit ids)."""
-    return documents.mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return documents.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

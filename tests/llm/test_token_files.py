@@ -22,7 +22,7 @@ def test_any_token_can_be_read_alone():
 
 
 def test_round_trip(spark, prose, tmp_path):
-    texts = [prose(i, i % 90) for i in range(200)] + [None, "", " \n ", "It's <|endoftext|> and a<|startoftext|>b, 3.5% <b>", "É é ́x 中文 🙂", "z" * 3000, "Ünï  CODE\x0b\x0cx", prose(9, 300_000)]
+    texts = [prose(i, i % 90) for i in range(200)] + [None, "", " \n ", "It's <|endoftext|> and a<|startoftext|>b, 3.5% <b>", "<|ENDOFTEXT|> Don'T 'STEAL l'X '' ,'s 12ab!?x", "J\u030c T\u0308x a=\u0338b H\u0331 \u03a3 I\u0307", "x\x00y\x1cz \x85q", "É é ́x 中文 🙂", "z" * 3000, "Ünï  CODE\x0b\x0cx", prose(9, 300_000)]
     rows = [(5 * i - 100, t) for i, t in enumerate(texts)]
     write_token_files(spark.createDataFrame(rows[::-1], "doc_id long, text string").selectExpr("*", "1 AS part", "2 AS number").repartition(5), TOKENIZER, 2, str(tmp_path / "ids"))
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_digests(read_token_files(spark, str(tmp_path / "ids"))).collect()}
