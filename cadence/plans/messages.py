@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.schemas import RIDE_MESSAGE, RIDE_TOPIC
+from cadence.session import path_exists
 from cadence.sources.topics import TopicSource
 
 # Text form of times inside the JSON value: date, time and six fractional digits.
@@ -43,7 +44,11 @@ def encode_rides(trips: DataFrame, sent_at: Column | None = None) -> DataFrame:
 
 
 def publish(messages: DataFrame, source: TopicSource, topic: str = RIDE_TOPIC) -> None:
-    """Write messages to a topic: Kafka, or Parquet files with Kafka's columns."""
+    """Write messages to a topic: Kafka, or Parquet files with Kafka's columns.
+
+    In files, offsets go on after the topic's last one, so they stay unique;
+    publish to one topic from one job at a time.
+    """
     rows = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -58,10 +63,14 @@ def publish(messages: DataFrame, source: TopicSource, topic: str = RIDE_TOPIC) -
             .save()
         )
         return
+    spark, first = messages.sparkSession, 0
+    if path_exists(spark, source.path):
+        last = spark.read.parquet(source.path).where(F.col("topic") == topic).agg(F.max("offset")).first()[0]
+        first = 0 if last is None else last + 1
     files = rows.select(
         "key", "value", "topic",
         F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

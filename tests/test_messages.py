@@ -7,8 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from cadence.plans import load_jobs
-from cadence.plans.messages import SENT_TIME_FORMAT, decode_rides, encode_rides
+from cadence.plans.messages import SENT_TIME_FORMAT, decode_rides, encode_rides, publish
 from cadence.sources.tables import read_table
+from cadence.sources.topics import TopicSource
 from tests.compare import assert_same_bag, spark_bag
 from tests.conftest import data_dir
 
@@ -38,3 +39,12 @@ def test_round_trip(spark):
         F.col("tpep_pickup_datetime").cast("timestamp"),
     )
     assert_same_bag(spark_bag(decoded), spark_bag(want))
+
+
+def test_offsets_go_on_after_the_last_publish(spark, tmp_path):
+    topic = TopicSource(path=str(tmp_path / "topic"))
+    rides = encode_rides(read_table(spark, data_dir("odd"), "taxi_trips"))
+    for _ in range(2):
+        publish(rides, topic)
+    published = spark.read.parquet(topic.path)
+    assert published.count() == 2 * rides.count() == published.select("partition", "offset").distinct().count()
