@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 from concurrent.futures import ThreadPoolExecutor
+import datetime as dt
 import tempfile
 import threading
 import uuid
@@ -70,11 +71,15 @@ def exclusive_run(spark: SparkSession, lock_path: str):
     """Hold a lock file so that only one run of a job proceeds at a time.
 
     The lock is created atomically on the shared file system and removed on
-    exit; a second run that finds it raises instead of waiting.
+    exit; a second run that finds it raises instead of waiting.  The error
+    names the lock's owner and start, so that an operator can tell a running
+    job from a crashed one, whose lock has to be removed by hand.
     """
     fs, p = _fs_path(spark, lock_path)
     if not fs.createNewFile(p):
-        raise RuntimeError(f"another run holds {lock_path}")
+        held = fs.getFileStatus(p)
+        since = dt.datetime.fromtimestamp(held.getModificationTime() / 1000, dt.timezone.utc)
+        raise RuntimeError(f"another run holds {lock_path}: started by {held.getOwner()} at {since:%Y-%m-%d %H:%M:%S} UTC")
     try:
         yield
     finally:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from cadence.operators.load import replace_table
 from cadence.plans import jobs, topic_jobs
 from cadence.plans.warehouse import (
@@ -14,7 +16,7 @@ from cadence.plans.warehouse import (
     end_to_end_refresh,
     warehouse_refresh,
 )
-from cadence.session import namespace_name, run_folder
+from cadence.session import exclusive_run, namespace_name, run_folder
 from cadence.sources.tables import read_table
 from tests.compare import assert_same_bag, spark_bag
 from tests.conftest import data_dir
@@ -58,3 +60,12 @@ def test_end_to_end_rerun_changes_nothing(spark):
     assert first["listen_events"].total() == topic_jobs.decode_listens_job(spark, path).count()
     end_to_end_refresh(spark, wh, topic_jobs.topic_files(path), codes, AS_OF)
     assert _tables(spark, wh) == first
+
+
+def test_a_second_run_learns_who_holds_the_lock(spark, tmp_path):
+    lock = str(tmp_path / "refresh.lock")
+    with exclusive_run(spark, lock):
+        with pytest.raises(RuntimeError, match=r"started by \S+ at \d{4}-\d\d-\d\d"), exclusive_run(spark, lock):
+            pass
+    with exclusive_run(spark, lock):
+        pass
