@@ -18,8 +18,10 @@ from cadence.llm.words import Words, find_words, mix, slices
 ORDER = 4
 #: Labelled documents per language that the models are fitted on, about.
 FIT_DOCUMENTS = 3000
-#: How far beyond the worst fitted document a text may lie before it is rejected.
-SLACK = 1.5
+#: Spreads that a text may lie beyond its language's median before it is rejected, and the least spread.
+REACH, LEAST_SPREAD = 10, 0.1
+#: Characters from which on a text's entropy no longer gets steadier.
+STEADY = 200
 
 #: ASCII lower-case letters and every byte of a non-ASCII character.
 LETTERS = np.zeros(256, bool)
@@ -47,7 +49,9 @@ class LanguageModels:
     grams: list[tuple[np.ndarray, np.ndarray]]  #: by n-gram length: keys, log probabilities by language
     contexts: list[tuple[np.ndarray, np.ndarray]]  #: by n-gram length: keys, log back-off weights by language
     unseen: np.ndarray  #: log probability of a character that no language has
-    limits: tuple[float, float, float] = (0.0, 1.0, np.inf)  #: mean entropy, its spread for one character, accepted distance
+    judges: tuple[LanguageModels, ...] = ()  #: for each half of the texts, models fitted on the other half only
+    typical: np.ndarray | None = None  #: by language: median entropy of labelled texts under their judges
+    limits: np.ndarray | None = None  #: by language: accepted distance
 
     @classmethod
     def fit(cls, counts: pd.DataFrame) -> LanguageModels:
@@ -109,26 +113,39 @@ class LanguageModels:
         return out
 
     def memo(self) -> WordMemo:
-        """Per word: log probability by language, characters scored, and whether it has a letter."""
+        """Per word: log probability by language, of these models and then of each judge; characters
+        scored; and whether it has a letter."""
+        every = (self, *self.judges)
 
         def compute(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             texts = texts_of(words, which)
-            width = len(self.languages) + 2
+            width = len(every) * len(self.languages) + 2
             if not texts:
                 return np.empty(0), np.empty(0, np.int64)
             grams, size = character_grams(texts)
-            sums = np.add.reduceat(self.score(grams), np.cumsum(size) - size)
+            sums = np.add.reduceat(np.hstack([m.score(grams) for m in every]), np.cumsum(size) - size)
             letters = [any(c.isalpha() for c in t) for t in texts]
             return np.column_stack([sums, size, letters]).ravel(), np.full(len(texts), width)
 
         return WordMemo(compute)
 
+    def distance(self, entropy: np.ndarray, size: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How far each text's entropy lies above the median of its language, as a share of that;
+        less for short texts, whose entropy varies more."""
+        return (entropy / self.typical[language] - 1) * np.sqrt(np.minimum(size, STEADY) / STEADY)
+
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return keys[at] == wanted, at
 
 
+def _halves(words: Words) -> np.ndarray:
+    """0 or 1 for each text, by its words in any order: copies of a text are in the same half."""
+    sums = np.append(np.uint64(0), np.cumsum(words.hashes, dtype=np.uint64))
+    return (mix(sums[words.first[1:]] - sums[words.first[:-1]]) >> np.uint64(63)).astype(np.int64)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -138,15 +155,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, size = character_grams(texts_of(words, np.arange(len(words.start))))
             languages = part.column("lang").to_pandas().astype("category")
             of = np.repeat(languages.cat.codes.to_numpy()[words.text_of_word], size)
-            table = pd.DataFrame({"lang": of, "gram": grams.view(np.int64)}).value_counts().reset_index(name="n")
+            half = np.repeat(_halves(words)[words.text_of_word], size)
+            table = pd.DataFrame({"lang": of, "half": half, "gram": grams.view(np.int64)}).value_counts().reset_index(name="n")
             table["lang"] = languages.cat.categories.to_numpy()[table["lang"]]
             yield pa.RecordBatch.from_pandas(table, preserve_index=False)
 
 
-def _predictions(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[tuple[pa.RecordBatch, dict[str, pa.Array]]]:
-    """Slices of the batches, each with its texts' languages."""
-    memo, width = models.memo(), len(models.languages) + 2
-    mean, spread, reach = models.limits
+def _entropies(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the batches; for each text its entropy by language, the same under its judge, the
+    characters scored, and whether it has a letter."""
+    memo, n = models.memo(), len(models.languages)
+    width = (1 + len(models.judges)) * n + 2
     for batch in batches:
         for part in slices(batch):
             words = find_words(part.column("text"), LETTERS, lower=True)
@@ -155,19 +174,34 @@ def _predictions(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> I
             if len(rows):
                 np.cumsum(memo.values.reshape(-1, width)[rows], axis=0, out=sums[1:])
             total = sums[words.first[1:]] - sums[words.first[:-1]]
-            size, letters = np.maximum(total[:, -2], 1), total[:, -1] > 0
-            entropy = -total[:, :-2] / size[:, None]
-            best = entropy.argmin(axis=1)
-            least = entropy[np.arange(len(best)), best]
-            odds = np.exp(-np.minimum((entropy - least[:, None]) * np.minimum(size, 50)[:, None], 700)).sum(axis=1)
-            distance = (least - mean) * np.sqrt(size) / spread
-            yield part, {
-                "lang_pred": pa.array(np.where(letters, np.array(models.languages, object)[best], "und"), pa.string()),
-                "score": pa.array(np.where(letters, 1 / odds, 0.0)),
-                "entropy": pa.array(np.where(letters, least, np.nan)),
-                "n_scored": pa.array(total[:, -2].astype(np.int64)),
-                "accepted": pa.array(letters & (distance <= reach)),
-            }
+            size = total[:, -2].astype(np.int64)
+            entropy = -total[:, :-2].reshape(len(total), 1 + len(models.judges), n) / np.maximum(size, 1)[:, None, None]
+            yield part, entropy[:, 0], entropy[np.arange(len(total)), 1 + _halves(words)], size, total[:, -1] > 0
+
+
+def _judged(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+    """Place of each labelled text's language, and the text's entropy in it under its judge."""
+    for part, _, judged, size, letters in _entropies(batches, models):
+        language = pd.Index(models.languages).get_indexer(part.column("lang").to_pandas())
+        found = pa.RecordBatch.from_pydict({"language": pa.array(language.astype(np.int64)), "entropy": pa.array(judged[np.arange(len(judged)), language]), "n_scored": pa.array(size)})
+        yield found.filter(pa.array(letters & (language >= 0)))
+
+
+def _predictions(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[tuple[pa.RecordBatch, dict[str, pa.Array]]]:
+    """Slices of the batches, each with its texts' languages."""
+    for part, entropy, judged, size, letters in _entropies(batches, models):
+        every = np.arange(len(entropy))
+        best, nearest = entropy.argmin(axis=1), judged.argmin(axis=1)
+        least = entropy[every, best]
+        odds = np.exp(-np.minimum((entropy - least[:, None]) * np.clip(size, 1, 50)[:, None], 700)).sum(axis=1)
+        distance = models.distance(judged[every, nearest], size, nearest)
+        yield part, {
+            "lang_pred": pa.array(np.where(letters, np.array(models.languages, object)[best], "und"), pa.string()),
+            "score": pa.array(np.where(letters, 1 / odds, 0.0)),
+            "entropy": pa.array(np.where(letters, least, np.nan)),
+            "n_scored": pa.array(size),
+            "accepted": pa.array(letters & (distance <= models.limits[nearest])),
+        }
 
 
 def _predict(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
@@ -188,22 +222,28 @@ def fit_languages(labelled: DataFrame, per_language: int = FIT_DOCUMENTS) -> Lan
     language, drawn by a hash of the id (all of them where there are fewer).
 
     Their n-gram counts are summed on the cluster; the caller gets one row per language and n-gram
-    of that bounded sample. The same documents then set the limit of rejection: a text's distance
-    is its entropy above the fitted mean, in standard errors for its length, and it may be SLACK
-    times that of the worst fitted document.
+    of that bounded sample.
+
+    Models give any text that they were fitted on a low entropy, junk too. So the texts are dealt
+    over two halves by their words, and whether a text is accepted is judged by models of the other
+    half. The labelled texts' entropies under their judges set the limit of each language: REACH
+    times their median absolute deviation above their median, which a minority of junk hardly moves.
+    A language whose texts are all in one half is judged by models of that half.
     """
     labelled = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     sample = labelled.join(sizes, "lang").where(F.expr(f"pmod(xxhash64(doc_id, 'fit'), 1000003) < {per_language} * 1000003D / size")).select("doc_id", "text", "lang")
-    counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = sample.mapInArrow(_count_grams, "lang string, half long, gram long, n long").groupBy("lang", "half", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
         raise ValueError("no labelled text to learn from")
-    models = LanguageModels.fit(counts)
-    fitted = sample.mapInArrow(partial(_predict, models=models), PREDICTED).where("n_scored > 0").select("entropy", "n_scored").toPandas()
-    mean = float(np.average(fitted["entropy"], weights=fitted["n_scored"]))
-    distance = (fitted["entropy"] - mean) * np.sqrt(fitted["n_scored"])
-    spread = float(np.sqrt((distance**2).mean())) or 1.0
-    models.limits = (mean, spread, SLACK * max(float(distance.max()) / spread, 4.0))
+    models = LanguageModels.fit(counts.groupby(["lang", "gram"], as_index=False)["n"].sum())
+    alone = counts.groupby("lang")["half"].transform("nunique") == 1
+    models.judges = tuple(LanguageModels.fit(counts[(counts["half"] != half) | alone]) for half in (0, 1))
+    judged = sample.mapInArrow(partial(_judged, models=models), "language long, entropy double, n_scored long").toPandas()
+    models.typical = judged.groupby("language")["entropy"].median().reindex(range(len(models.languages))).to_numpy()
+    judged["distance"] = np.abs(models.distance(judged["entropy"].to_numpy(), judged["n_scored"].to_numpy(), judged["language"].to_numpy()))
+    spread = 1.4826 * judged.groupby("language")["distance"].median().reindex(range(len(models.languages))).to_numpy()
+    models.limits = REACH * np.maximum(spread, LEAST_SPREAD)
     return models
 
 

@@ -1,11 +1,12 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cadence.llm.language import ORDER, LanguageModels, character_grams, fit_languages, predict_languages
+from cadence.llm.language import ORDER, LanguageModels, character_grams, fit_languages, keep_recognised, predict_languages
 
 SAMPLES = {
     "en": "the quick brown fox jumps over the lazy dog while the children are playing in the garden with their friends and nobody knows where the weather comes from",
@@ -65,3 +66,15 @@ def test_predictions(spark):
     assert predict_languages(spark.createDataFrame([], "doc_id long, text string"), models).count() == 0
     with pytest.raises(ValueError):
         fit_languages(spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string"))
+
+
+def test_junk_among_the_labelled_texts_is_rejected(spark):
+    rng = random.Random(4)
+    rows = [(k, " ".join(rng.choices(text.split(), k=40)), lang) for lang, text in SAMPLES.items() for k in range(60)]
+    # Letters at random, made up for the test and labelled like the prose; one text stands there twice.
+    junk = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)) for _ in range(12)]
+    rows += [(1000 + k, text, "en") for k, text in enumerate([*junk, junk[0]])]
+    rows += [(2000, "只有一个文本", "zh")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in keep_recognised(documents, fit_languages(documents)).collect()]
+    assert sorted(kept) == sorted(r[0] for r in rows if not 1000 <= r[0] < 2000)
