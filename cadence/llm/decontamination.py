@@ -21,16 +21,38 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _hashed(text: Column) -> Column:
+    """The text's words as 64-bit hashes."""
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+
+
 def _shingles(words: str, stride: int = 1) -> Column:
     """Hashes of the SHINGLE-word sequences that start at every `stride`-th word."""
     return F.expr(f"if(size({words}) < {SHINGLE}, cast(array() as array<bigint>), transform(sequence(1, size({words}) - {SHINGLE - 1}, {stride}), i -> xxhash64(slice({words}, i, {SHINGLE}))))")
 
 
 def fingerprint(words: str) -> Column:
-    """64-bit SimHash of the words: each bit is the majority of that bit over the words' hashes."""
+    """64-bit SimHash of hashed words: each bit is the majority of that bit over the hashes."""
     return F.expr(f"""
         aggregate(sequence(0, 63), 0L, (all, b) -> all | if(
-            2 * aggregate(transform({words}, w -> xxhash64(w)), 0, (n, h) -> n + cast(shiftrightunsigned(h, b) & 1 as int)) > size({words}), shiftleft(1L, b), 0L))""")
+            2 * aggregate({words}, 0, (n, h) -> n + cast(shiftrightunsigned(h, b) & 1 as int)) > size({words}), shiftleft(1L, b), 0L))""")
+
+
+def _starts(least: float) -> Column:
+    """Starts of the windows of `n_words` words that can be similar enough, from the sorted `hits`.
+
+    A window and an item of m shingles each differ in at most m (1 - least) / (1 + least) of them, so
+    no more probes of the window miss; one that the text's end cuts short may have a probe less.
+    Each start is found from the first hit of its window.
+    """
+    shingles = f"(n_words - {SHINGLE - 1})"
+    misses = f"cast(floor({shingles} * {(1 - least) / (1 + least)}D + 1e-9D) AS int)"
+    needed = f"greatest(({shingles} - 1) div {STRIDE} - {misses}, 1)"
+    return F.expr(f"""
+        flatten(transform(
+            filter(transform(hits, (h, i) -> struct(h AS hit, if(i > 0, hits[i - 1], NULL) AS before, get(hits, cast(i + {needed} - 1 AS int)) AS enough)),
+                   x -> (x.enough - x.hit) * {STRIDE} < {shingles}),
+            x -> sequence(greatest((x.hit - {misses} - 1) * {STRIDE} + 1, coalesce(x.before * {STRIDE} + 1, {SHINGLE} - n_words)), x.hit * {STRIDE})))""")
 
 
 def _blocks(frame: DataFrame) -> DataFrame:
@@ -53,24 +75,32 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -
     their weighted SHINGLE-word similarity is at least `least`. Rows with a null text or id and
     items of fewer than LEAST_WORDS words give nothing; rows that repeat an id are each searched.
 
-    A document is probed at every STRIDE-th word for shingles of any item, and each hit places a
-    window. A window's fingerprint meets the items of its size in blocks of bits, so that every item
-    within RADIUS is compared; the shingles themselves then decide.
+    A document is probed at every STRIDE-th word for shingles of any item. A window that is similar
+    enough misses few of its probes, so windows are placed at every start, and only there, that has
+    hits enough for it. A window's fingerprint meets the items of its size in blocks of bits, so that
+    every item within RADIUS is compared; the shingles themselves then decide. Of two windows of an
+    item that share half their words or more, only the more similar is returned, or else the first.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = (
-        benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), words_of(F.col("text")).alias("item_words"))
+        benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), _hashed(F.col("text")).alias("item_words"))
         .where(F.size("item_words") >= LEAST_WORDS).distinct()
         .withColumn("n_words", F.size("item_words"))
     )
-    known = items.select("n_words", F.posexplode(_shingles("item_words")).alias("item_at", "shingle")).distinct()
-    probes = documents.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.posexplode(_shingles("words", STRIDE)).alias("probe", "shingle"))
-    hits = saved(probes.join(known, "shingle").select("doc_id", (F.col("probe") * STRIDE - F.col("item_at")).alias("start"), "n_words").distinct(), "benchmark-hits")
+    known = items.select("n_words", F.explode(_shingles("item_words")).alias("shingle")).distinct()
+    probes = documents.select("doc_id", _hashed(F.col("text")).alias("words")).select("doc_id", F.posexplode(_shingles("words", STRIDE)).alias("probe", "shingle"))
+    hits = probes.join(known, "shingle").groupBy("doc_id", "n_words").agg(F.array_sort(F.collect_set("probe")).alias("hits"))
     # Hits grow with the documents, so they are never a side to broadcast.
-    places = hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
+    places = saved(hits.select("doc_id", "n_words", _starts(least).alias("starts")).where("size(starts) > 0"), "benchmark-places").groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "starts")).alias("places"))
+    zero = F.lit(0)
+
+    def cut(words: Column) -> Column:
+        return F.flatten(F.transform("places", lambda p: F.transform(p["starts"], lambda s: F.struct(
+            F.greatest(s, zero).alias("start"), p["n_words"].alias("n_words"), F.slice(words, F.greatest(s, zero) + 1, p["n_words"] + F.least(s, zero)).alias("words")))))
+
     windows = (
-        documents.join(places.hint("merge"), "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), "places")
-        .select("doc_id", F.explode(F.expr("transform(places, p -> struct(greatest(p.start, 0) AS start, p.n_words AS n_words, slice(words, greatest(p.start, 0) + 1, p.n_words + least(p.start, 0)) AS words))")).alias("w"))
+        documents.join(places.hint("merge"), "doc_id")
+        .select("doc_id", F.explode(F.flatten(F.transform(F.array(_hashed(F.col("text"))), cut))).alias("w"))  # as an element, the words are computed once
         .select("doc_id", "w.*").withColumn("simhash", fingerprint("words"))
     )
     items = items.withColumn("simhash", fingerprint("item_words")).withColumnRenamed("simhash", "item_simhash")
@@ -81,4 +111,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -
         .where(F.expr(f"forall(sequence(0, {RADIUS}), k -> k >= block OR shiftrightunsigned(apart, k * {BLOCK_BITS}) & {2**BLOCK_BITS - 1} != 0)"))  # each pair once
         .select("doc_id", "item_id", "start", "n_words", _shingles("words").alias("a"), _shingles("item_words").alias("b"))
     )
-    return near.withColumn("similarity", _similarity("a", "b")).where(F.col("similarity") >= least).groupBy("doc_id", "item_id", "start", "n_words").agg(F.max("similarity").alias("similarity"))
+    found = near.withColumn("similarity", _similarity("a", "b")).where(F.col("similarity") >= least).groupBy("doc_id", "item_id", "start", "n_words").agg(F.max("similarity").alias("similarity"))
+    around = "PARTITION BY doc_id, item_id, n_words ORDER BY start / n_words RANGE BETWEEN 0.5D PRECEDING AND 0.5D FOLLOWING"
+    return found.withColumn("best", F.expr(f"max(struct(similarity, -start)) OVER ({around})")).where("best = struct(similarity, -start)").drop("best")

@@ -34,10 +34,14 @@ def test_finds_what_a_full_search_finds(spark, prose):
             words = words[1:]
         rows.append((i, f"{prose(i, i % 9, 3000)} {', '.join(words).upper()}\n{prose(i + 70, i % 7, 3000)}"))
     rows += [(100, None), (101, ""), (102, "word " * 20_000), (103, "the same words " * 40), (104, prose(3, 500, 3000))]
+    for i, (_, item) in enumerate(items[10:20]):  # the halves of an item swapped, at every distance from a probe
+        words = item.split()
+        half = len(words) // 2
+        rows += [(200 + 10 * i + k, " ".join([prose(300 + i, k, 3000), *words[half:], *words[:half], prose(i, 9, 3000)])) for k in range(4)]
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS start", "2 AS words", "3 AS item_id")
     got = {(r.doc_id, r.item_id) for r in find_leaks(frame, spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "1 AS doc_id")).collect()}
     expected = by_hand(rows, items)
-    assert got == expected and len(expected) > 40
+    assert got == expected and len(expected) > 40 and any(i >= 200 for i, _ in expected)
 
 
 def test_odd_rows(spark, prose):
