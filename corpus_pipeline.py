@@ -19,9 +19,13 @@ def recognise_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each class of near duplicates."""
+    """Keep one document, the one with the smallest id, of each class of near duplicates.
+
+    Documents without an id stay. Of rows that are equal in all columns, one stays.
+    """
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(saved(kept, "kept-documents"), "doc_id", "left_semi").select(docs.columns)
+    identified = docs.join(saved(kept, "kept-documents"), "doc_id", "left_semi").select(docs.columns)
+    return identified.distinct().unionByName(docs.where("doc_id IS NULL").distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +35,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(saved(leaks.select("doc_id").distinct(), "contaminated-documents"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item; one without an id is known by its text."""
+    keyed = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id"))))
+    leaks = find_leaks(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(saved(leaks.select(F.col("doc_id").alias("key")).distinct(), "contaminated-documents"), "key", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
