@@ -50,8 +50,21 @@ def _alive(keys: np.ndarray, text: np.ndarray, survivors: pa.Array, later: bool)
     return np.isin(mix(keys ^ mix(text.astype(np.uint64))), own)
 
 
+def _sequence_hashes(words: Words, salt: int = 0x5851F42D4C957F2D) -> np.ndarray:
+    """A 64-bit hash of each text's words in order."""
+    place = (np.arange(len(words.start)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64)
+    sums = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(mix(words.hashes ^ mix(place + np.uint64(salt))), out=sums[1:])
+    return sums[words.first[1:]] - sums[words.first[:-1]]
+
+
+def _text_tags(words: Words) -> np.ndarray:
+    """32 bits that tell the texts of one id apart, above 32 free bits for a place."""
+    return _sequence_hashes(words) & np.uint64(0xFFFF_FFFF_0000_0000)
+
+
 def _level_rows(batches: Iterator[pa.RecordBatch], length: int, before: int, window: int, places: bool) -> Iterator[pa.RecordBatch]:
-    """(key, doc_id) of the windows that survive the level before; `places` adds their first word."""
+    """(key, doc_id) of the windows that survive the level before; `places` adds their first word, with their text's tag."""
     for batch in batches:
         for part in slices(batch):
             words = find_words(part.column("text"))
@@ -67,7 +80,7 @@ def _level_rows(batches: Iterator[pa.RecordBatch], length: int, before: int, win
             ids = part.column("doc_id").take(pa.array(text))
             columns = {"key": pa.array(keys.view(np.int64)), "doc_id": ids}
             if places:
-                columns["place"] = pa.array((start - words.first[text]).astype(np.int32))
+                columns["place"] = pa.array((_text_tags(words)[text] | (start - words.first[text]).astype(np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -76,11 +89,7 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             words = find_words(part.column("text"))
-            place = (np.arange(len(words.start)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64)
-            sums = np.zeros((2, len(place) + 1), np.uint64)
-            for half, salt in enumerate((0x5851F42D4C957F2D, 0x14057B7EF767814F)):
-                np.cumsum(mix(words.hashes ^ mix(place + np.uint64(salt))), out=sums[half, 1:])
-            halves = (sums[:, words.first[1:]] - sums[:, words.first[:-1]]).view(np.int64)
+            halves = [_sequence_hashes(words).view(np.int64), _sequence_hashes(words, 0x14057B7EF767814F).view(np.int64)]
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_words": pa.array(words.counts.astype(np.int64)), "a": pa.array(halves[0]), "b": pa.array(halves[1])})
 
 
@@ -91,7 +100,9 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, carry: tuple[str, ...])
             words = find_words(part.column("text"))
             places = part.column("places")
             of = pc.list_parent_indices(places).to_numpy()
-            start = words.first[of] + places.flatten().to_numpy(zero_copy_only=False)
+            values = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            own = (values.view(np.uint64) & np.uint64(0xFFFF_FFFF_0000_0000)) == _text_tags(words)[of]
+            start = words.first[of[own]] + (values[own] & 0xFFFF_FFFF)
             cover = np.zeros(len(words.start) + 1, np.int64)
             np.add.at(cover, start, 1)
             np.subtract.at(cover, start + window, 1)
@@ -130,7 +141,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
     parts of one document: they never count against each other. Rows with a null id are kept whole.
 
     Whole copies are found first by a hash of all their words; they lose everything and take no
-    further part. The other documents' windows are compared level by level: a window goes on to twice the length only if its key at
+    further part. An id counts as a copy only if all its rows are. The other documents' windows are compared level by level: a window goes on to twice the length only if its key at
     the present length stands in two documents, and most never do. At the lower levels a window's
     key is its smallest sub-window hash, so that few rows stand for all windows. Sequences are
     compared by 64-bit hashes. A passage shared by very many documents is one skewed join key of
@@ -143,7 +154,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
     sequences = saved(documents.where("doc_id IS NOT NULL").mapInArrow(_sequences, "doc_id long, n_words long, a long, b long").where(F.col("n_words") >= window), "word-sequences")
     same = ["n_words", "a", "b"]
     earliest = sequences.groupBy(*same).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    copies = sequences.join(earliest, same).where("doc_id > earliest").groupBy("doc_id").agg(F.min("earliest").alias("copy_of"))
+    several = sequences.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    copied = sequences.join(earliest, same).where("doc_id > earliest").groupBy("doc_id").agg(F.count("*").alias("n_copied"))
+    copies = copied.join(several, "doc_id", "left").where("n_copied = coalesce(n_rows, 1)").select("doc_id")
     for length in lengths:
         last = length == window
         texts = documents if survivors is None else documents.join(survivors, "doc_id", "left")
@@ -153,13 +166,13 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
             .groupBy("key").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
             .where("earliest < latest").select("key", "earliest")
         )
-        found = texts.mapInArrow(partial(rows, places=last), "key long, doc_id long" + ", place int" * last).join(repeated, "key")
+        found = texts.mapInArrow(partial(rows, places=last), "key long, doc_id long" + ", place long" * last).join(repeated, "key")
         if last:
             places = found.where("doc_id > earliest").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
         else:
             marked = F.col("key") * 2 + (F.col("doc_id") > F.col("earliest")).cast("int")
             survivors = found.groupBy("doc_id").agg(F.collect_list(marked).alias("survivors")).join(copies, "doc_id", "left_anti")
             before = length
-    places = places.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copied")))
+    places = places.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("places"), F.lit(True).alias("copied")))
     schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {whole.schema[name].dataType.simpleString()}" for name in carry)
     return whole.join(places, "doc_id", "left").mapInArrow(partial(_cut, window=window, carry=carry), schema)

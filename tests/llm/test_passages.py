@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from cadence.llm.passages import drop_repeated_passages, level_lengths
 
@@ -51,3 +52,10 @@ def test_odd_rows(spark, prose):
     got = sorted(((r.doc_id, r.n_removed, r.text) for r in drop_repeated_passages(frame).collect()), key=str)
     assert got == [(5, 0, text), (5, 0, text), (9, 20, ""), (None, 0, text)]
     assert drop_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_each_row_of_a_repeated_id_loses_its_own_copies_only(spark, prose):
+    a, b, c = prose(1, 30), prose(2, 40), prose(3, 20)
+    rows = [(1, a), (5, a), (5, b), (5, "short"), (7, f"{c} {a}"), (7, c), (9, b), (11, a), (11, b)]
+    got = Counter((r.doc_id, r.n_words, r.n_removed) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == Counter([(1, 30, 0), (5, 30, 30), (5, 40, 0), (5, 1, 0), (7, 50, 30), (7, 20, 0), (9, 40, 40), (11, 30, 30), (11, 40, 40)])
