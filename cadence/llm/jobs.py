@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.llm.decontamination import find_leaks
+from cadence.llm.divergence import source_divergence
 from cadence.llm.language import fit_languages, predict_languages
 from cadence.llm.licences import scan_licences
 from cadence.llm.near_duplicates import near_duplicates
@@ -14,6 +15,7 @@ from cadence.llm.near_vectors import near_vectors
 from cadence.llm.passages import drop_repeated_passages
 from cadence.llm.pieces import decode_pieces, encode_pieces
 from cadence.llm.token_files import read_token_files, token_digests, write_token_files
+from cadence.llm.vector_codes import compress_vectors
 from cadence.session import run_folder
 
 
@@ -71,3 +73,13 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors of each label."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words, and by which terms."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def vector_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors compressed to four bytes, with their errors."""
+    return compress_vectors(_table(spark, folder, "embeddings"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cadence.llm.memo import WordMemo, texts_of
-from cadence.llm.words import Words, find_words, mix, slices
+from cadence.llm.words import LETTERS, Words, find_words, mix, slices
 
 #: Characters of the longest n-gram; four codes of 16 bits fill one key.
 ORDER = 4
@@ -23,10 +23,6 @@ REACH, LEAST_SPREAD = 10, 0.1
 #: Characters from which on a text's entropy no longer gets steadier.
 STEADY = 200
 
-#: ASCII lower-case letters and every byte of a non-ASCII character.
-LETTERS = np.zeros(256, bool)
-LETTERS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-
 
 def character_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each character of each word, and for its end, the ORDER characters up to it, packed into
