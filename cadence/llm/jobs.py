@@ -15,6 +15,7 @@ from cadence.llm.near_vectors import near_vectors
 from cadence.llm.passages import drop_repeated_passages
 from cadence.llm.pieces import decode_pieces, encode_pieces
 from cadence.llm.token_files import read_token_files, token_digests, write_token_files
+from cadence.llm.toxicity import fit_toxicity, score_toxicity
 from cadence.llm.vector_codes import compress_vectors
 from cadence.session import run_folder
 
@@ -83,3 +84,11 @@ def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
 def vector_codes_job(spark: SparkSession, folder: str) -> DataFrame:
     """All vectors compressed to four bytes, with their errors."""
     return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of the four fifths not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_clauses")

@@ -44,6 +44,11 @@ class WordMemo:
             self.start, self.length = np.append(self.start, begin), np.append(self.length, length)
         return rows[inverse]
 
+    def values_of(self, words: Words) -> np.ndarray:
+        """One row of values per word, where every word has the same number of them."""
+        rows = self.look_up(words)
+        return self.values.reshape(len(self.start), -1)[rows] if len(rows) else np.empty((0, 2))
+
     def sequences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The values of all words in order, and the number of values of each text."""
         rows = self.look_up(words)
