@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cadence.llm.memo import WordMemo, texts_of
+from cadence.llm.shared import saved
 from cadence.llm.words import LETTERS, Words, find_words, mix, slices
 
 #: Characters of the longest n-gram; four codes of 16 bits fill one key.
@@ -22,6 +23,8 @@ FIT_DOCUMENTS = 3000
 REACH, LEAST_SPREAD = 10, 0.1
 #: Characters from which on a text's entropy no longer gets steadier.
 STEADY = 200
+#: Bytes of text worked on at once; every word of them takes a row of scores of all models.
+SCORED_BYTES = 256 << 10
 
 
 def character_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +166,7 @@ def _entropies(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Ite
     memo, n = models.memo(), len(models.languages)
     width = (1 + len(models.judges)) * n + 2
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=SCORED_BYTES):
             words = find_words(part.column("text"), LETTERS, lower=True)
             rows = memo.look_up(words)
             sums = np.zeros((len(rows) + 1, width))
@@ -215,7 +218,8 @@ PREDICTED = "doc_id long, lang_pred string, score double, entropy double, n_scor
 
 def fit_languages(labelled: DataFrame, per_language: int = FIT_DOCUMENTS) -> LanguageModels:
     """Fit models on `doc_id`, `text` and `lang`, with about `per_language` documents of each
-    language, drawn by a hash of the id (all of them where there are fewer).
+    language, drawn by a hash of the id (all of them where there are fewer). Without any labelled
+    text the models have no language, and judge nothing.
 
     Their n-gram counts are summed on the cluster; the caller gets one row per language and n-gram
     of that bounded sample.
@@ -226,12 +230,14 @@ def fit_languages(labelled: DataFrame, per_language: int = FIT_DOCUMENTS) -> Lan
     times their median absolute deviation above their median, which a minority of junk hardly moves.
     A language whose texts are all in one half is judged by models of that half.
     """
-    labelled = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
-    sample = labelled.join(sizes, "lang").where(F.expr(f"pmod(xxhash64(doc_id, 'fit'), 1000003) < {per_language} * 1000003D / size")).select("doc_id", "text", "lang")
+    # The sizes are one row per language, of which the caller holds a whole model; so the texts are drawn in their scan.
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(F.expr(f"text IS NOT NULL AND pmod(xxhash64(doc_id, 'fit'), 1000003) < {per_language} * 1000003D / size"))
+    sample = saved(drawn.select("text", "lang"), "language-sample")
     counts = sample.mapInArrow(_count_grams, "lang string, half long, gram long, n long").groupBy("lang", "half", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModels([], [], [], np.empty(0))
     models = LanguageModels.fit(counts.groupby(["lang", "gram"], as_index=False)["n"].sum())
     alone = counts.groupby("lang")["half"].transform("nunique") == 1
     models.judges = tuple(LanguageModels.fit(counts[(counts["half"] != half) | alone]) for half in (0, 1))
@@ -249,12 +255,19 @@ def predict_languages(documents: DataFrame, models: LanguageModels) -> DataFrame
     Takes `doc_id` and `text` only. Returns for each row `doc_id`, `lang_pred` (`und` for a null
     text or one without any letter), `score` (the share of the chosen language in the likelihoods of
     at most 50 typical characters, 0 for `und`), `entropy` (nats per character), `n_scored` and
-    `accepted` (false for `und` and for texts unlike any fitted language).
+    `accepted` (false for `und` and for texts unlike any fitted language). Models without a language
+    give `und` for every row.
     """
     frame = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not models.languages:
+        nothing = [F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(float("nan")).alias("entropy"), F.lit(0).cast("long").alias("n_scored"), F.lit(False).alias("accepted")]
+        return frame.select("doc_id", *nothing)
     return frame.mapInArrow(partial(_predict, models=models), PREDICTED)
 
 
 def keep_recognised(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """The rows whose text is accepted as one of the fitted languages, with all their columns."""
+    """The rows whose text is accepted as one of the fitted languages, with all their columns; all
+    rows if the models have no language."""
+    if not models.languages:
+        return documents
     return documents.mapInArrow(partial(_keep_accepted, models=models), documents.schema)

@@ -64,8 +64,14 @@ def test_predictions(spark):
     assert got[:8] == [(0, "en", True), (1, "en", True), (2, "de", True), (3, "es", True), (4, "und", False), (5, "und", False), (6, "und", False), (7, "und", False)]
     assert [g[2] for g in got[8:]] == [True, False] or [g[2] for g in got[8:]] == [False, True]
     assert predict_languages(spark.createDataFrame([], "doc_id long, text string"), models).count() == 0
-    with pytest.raises(ValueError):
-        fit_languages(spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string"))
+
+
+def test_without_labelled_texts(spark):
+    for rows in ([], [(1, "text", None), (2, None, "en")], [(1, "12 !", "en")]):
+        frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        models = fit_languages(frame)
+        assert [r.lang_pred for r in predict_languages(frame, models).collect()] == ["und"] * len(rows)
+        assert keep_recognised(frame, models).collect() == frame.collect()
 
 
 def test_junk_among_the_labelled_texts_is_rejected(spark):
