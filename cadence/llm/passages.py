@@ -141,8 +141,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
     parts of one document: they never count against each other. Rows with a null id are kept whole.
 
     Whole copies are found first by a hash of all their words; they lose everything and take no
-    further part. An id counts as a copy only if all its rows are. The other documents' windows are compared level by level: a window goes on to twice the length only if its key at
-    the present length stands in two documents, and most never do. At the lower levels a window's
+    further part. An id counts as a copy only if all its rows are. The other documents' windows are
+    compared level by level: a window goes on to twice the length only if its key at the present
+    length stands in two documents, and most never do. At the lower levels a window's
     key is its smallest sub-window hash, so that few rows stand for all windows. Sequences are
     compared by 64-bit hashes. A passage shared by very many documents is one skewed join key of
     narrow rows; its smallest id is found with partial aggregates before the shuffle.
@@ -156,7 +157,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
     earliest = sequences.groupBy(*same).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
     several = sequences.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     copied = sequences.join(earliest, same).where("doc_id > earliest").groupBy("doc_id").agg(F.count("*").alias("n_copied"))
-    copies = copied.join(several, "doc_id", "left").where("n_copied = coalesce(n_rows, 1)").select("doc_id")
+    copies = saved(copied.join(several, "doc_id", "left").where("n_copied = coalesce(n_rows, 1)").select("doc_id"), "whole-copies")
+    documents = documents.join(copies, "doc_id", "left_anti")
     for length in lengths:
         last = length == window
         texts = documents if survivors is None else documents.join(survivors, "doc_id", "left")
@@ -166,12 +168,13 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
             .groupBy("key").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
             .where("earliest < latest").select("key", "earliest")
         )
+        repeated = saved(repeated, "repeated-keys")  # few of all keys; and a join with a table can split a hot key
         found = texts.mapInArrow(partial(rows, places=last), "key long, doc_id long" + ", place long" * last).join(repeated, "key")
         if last:
             places = found.where("doc_id > earliest").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
         else:
             marked = F.col("key") * 2 + (F.col("doc_id") > F.col("earliest")).cast("int")
-            survivors = found.groupBy("doc_id").agg(F.collect_list(marked).alias("survivors")).join(copies, "doc_id", "left_anti")
+            survivors = found.groupBy("doc_id").agg(F.collect_list(marked).alias("survivors"))
             before = length
     places = places.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("places"), F.lit(True).alias("copied")))
     schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {whole.schema[name].dataType.simpleString()}" for name in carry)
