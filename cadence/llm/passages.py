@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cadence.llm.shared import saved
 from cadence.llm.words import Words, find_words, mix, slices, window_hashes
@@ -154,7 +155,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
     before, survivors = 0, None
     sequences = saved(documents.where("doc_id IS NOT NULL").mapInArrow(_sequences, "doc_id long, n_words long, a long, b long").where(F.col("n_words") >= window), "word-sequences")
     same = ["n_words", "a", "b"]
-    earliest = sequences.groupBy(*same).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
+    earliest = saved(sequences.groupBy(*same).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest"), "repeated-sequences")
     several = sequences.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     copied = sequences.join(earliest, same).where("doc_id > earliest").groupBy("doc_id").agg(F.count("*").alias("n_copied"))
     copies = saved(copied.join(several, "doc_id", "left").where("n_copied = coalesce(n_rows, 1)").select("doc_id"), "whole-copies")
@@ -177,5 +178,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13, shortest: int
             survivors = found.groupBy("doc_id").agg(F.collect_list(marked).alias("survivors"))
             before = length
     places = places.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("places"), F.lit(True).alias("copied")))
-    schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {whole.schema[name].dataType.simpleString()}" for name in carry)
+    schema = StructType([*whole.select("doc_id", "text").schema, StructField("n_words", LongType()), StructField("n_removed", LongType()), *(whole.schema[name] for name in carry)])
     return whole.join(places, "doc_id", "left").mapInArrow(partial(_cut, window=window, carry=carry), schema)
