@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 import datetime as dt
 import tempfile
 import threading
@@ -43,9 +44,33 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+#: Folders named inside the innermost ``temporary_folders`` block.
+_named: ContextVar[list[str] | None] = ContextVar("named", default=None)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    if (named := _named.get()) is not None:
+        named.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def temporary_folders(spark: SparkSession):
+    """Remove at the end of the block all run folders that were named inside it.
+
+    Jobs leave their intermediate tables in place, since the DataFrame they return
+    still reads them. Write that result inside the block, to a path of your own.
+    """
+    token = _named.set([])
+    try:
+        yield
+    finally:
+        for path in _named.get():
+            fs, p = _fs_path(spark, path)
+            fs.delete(p, True)
+        _named.reset(token)
 
 
 def namespace_name(job: str) -> str:
