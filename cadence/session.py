@@ -68,8 +68,7 @@ def temporary_folders(spark: SparkSession):
         yield
     finally:
         for path in _named.get():
-            fs, p = _fs_path(spark, path)
-            fs.delete(p, True)
+            remove_folder(spark, path)
         _named.reset(token)
 
 
@@ -91,6 +90,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet."""
+    fs, p = _fs_path(spark, path)
+    if not fs.createNewFile(p):
+        raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 @contextlib.contextmanager
 def exclusive_run(spark: SparkSession, lock_path: str):
     """Hold a lock file so that only one run of a job proceeds at a time.

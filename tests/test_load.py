@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators.conform import conform_by_name
 from cadence.operators.load import incremental_load, insert_if_absent, preview, replace_table
 from cadence.plans import load_jobs
 from cadence.schemas import LISTEN_TOPIC, STAGING_LISTENS, WAREHOUSE_PAGE_VIEWS, decoded_schema
-from cadence.session import namespace_name
+from cadence.session import namespace_name, run_folder
 from cadence.sources.tables import read_table
 from tests.compare import assert_same_bag, spark_bag
 from tests.conftest import data_dir
@@ -100,3 +101,14 @@ def test_csv_seed_keeps_padding_and_skips_bom(spark):
         f.write("stateCode,stateName\nAK,Alaska\nDC ,District of Columbia\n")
     rows = read_seed(spark, f"{folder}/state_codes.csv", STATE_CODES).collect()
     assert [(r.stateCode, r.stateName) for r in rows] == [("AK", "Alaska"), ("DC ", "District of Columbia")]
+
+
+def test_a_failed_replacement_keeps_the_table(spark):
+    table, location = f"{namespace_name('seed')}.codes", run_folder(spark, "seed-test")
+    replace_table(spark.range(5), table, location)
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(9).selectExpr("if(id = 7, raise_error('made up for the test'), id) AS id"), table, location)
+    assert spark.table(table).count() == 5
+    replace_table(spark.table(table).where("id < 3"), table, location)  # reads the table that it replaces
+    assert spark.table(table).count() == 3
+    assert replace_table(spark.range(2).selectExpr("id", "'x' AS name"), table, location).columns == ["id", "name"]

@@ -8,15 +8,18 @@ import datetime as dt
 import pytest
 
 from cadence.operators.load import replace_table
-from cadence.plans import jobs, topic_jobs
+from cadence.operators.versions import new_version, published_version
+from cadence.plans import jobs, models, topic_jobs
 from cadence.plans.warehouse import (
     EVENT_KINDS,
     LakeFolder,
     Warehouse,
+    build_models,
     end_to_end_refresh,
+    published_models,
     warehouse_refresh,
 )
-from cadence.session import exclusive_run, namespace_name, run_folder
+from cadence.session import exclusive_run, list_names, namespace_name, run_folder
 from cadence.sources.tables import read_table
 from tests.compare import assert_same_bag, spark_bag
 from tests.conftest import data_dir
@@ -45,10 +48,15 @@ def test_refresh_matches_the_models_and_is_repeatable(spark):
     codes = read_table(spark, path, "state_codes")
     wide = warehouse_refresh(spark, wh, lake, codes, AS_OF)
     assert_same_bag(spark_bag(wide), spark_bag(jobs.wide_streams_job(spark, path)))
-    first = _tables(spark, wh)
+    first, version = _tables(spark, wh), published_version(spark, wh.versions)
     assert first["listen_events"].total() == read_table(spark, path, "lake_listens").count()
     warehouse_refresh(spark, wh, lake, codes, AS_OF)
     assert _tables(spark, wh) == first
+    assert published_version(spark, wh.versions) == version and list_names(spark, wh.versions) == [version.path.rsplit("/")[-1]]
+    # A changed seed is new input.
+    warehouse_refresh(spark, wh, lake, codes.limit(0), AS_OF)
+    assert published_version(spark, wh.versions) != version
+    assert _tables(spark, wh)["dim_location"] != first["dim_location"]
 
 
 def test_end_to_end_rerun_changes_nothing(spark):
@@ -62,6 +70,33 @@ def test_end_to_end_rerun_changes_nothing(spark):
     assert _tables(spark, wh) == first
 
 
+def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark):
+    path = data_dir("sf0.001")
+    root = run_folder(spark, "versions-test")
+    listens, songs, codes = (read_table(spark, path, n) for n in ("lake_listens", "songs", "state_codes"))
+    few = listens.where("userId % 3 = 0")
+    assert published_version(spark, root) is None
+    with new_version(spark, root, "few") as first:
+        build_models(spark, first, few, songs, codes, AS_OF)
+        assert published_version(spark, root) is None
+    rows = {name: spark_bag(df) for name, df in published_models(spark, first).items()}
+    assert_same_bag(rows["dim_users"], spark_bag(models.dim_users(few)))
+    seen = []
+
+    def fault(dims):
+        seen.append({name: spark_bag(df) for name, df in published_models(spark, published_version(spark, root)).items()})
+        raise ValueError("made up for the test")
+
+    with pytest.raises(ValueError, match="made up"), new_version(spark, root, "all") as second:
+        build_models(spark, second, listens, songs, codes, AS_OF, fault)
+    assert seen == [rows] and published_version(spark, root) == first
+    assert list_names(spark, root) == [first.path.rsplit("/")[-1]]
+    with new_version(spark, root, "all") as third:
+        build_models(spark, third, listens, songs, codes, AS_OF)
+    assert published_version(spark, root) == third
+    assert spark_bag(first.table(spark, "fact_streams")) == rows["fact_streams"]
+
+
 def test_a_second_run_learns_who_holds_the_lock(spark, tmp_path):
     lock = str(tmp_path / "refresh.lock")
     with exclusive_run(spark, lock):
