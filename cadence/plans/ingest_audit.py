@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions.json import is_json_object
+
 
 def ingest_audit(records: DataFrame) -> DataFrame:
     """Lost offsets, undecodable values, redelivered messages and the longest
@@ -15,8 +17,7 @@ def ingest_audit(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, "ts long, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
-    whole = F.from_json(text, "map<string,string>")  # NULL unless the value is an object
-    messages = records.select("topic", "partition", "offset", "timestamp", "value", parsed.alias("m"), whole.isNotNull().alias("decodable"))
+    messages = records.select("topic", "partition", "offset", "timestamp", "value", parsed.alias("m"), F.coalesce(is_json_object(text), F.lit(False)).alias("decodable"))
     messages = messages.select(
         "topic", "partition", "offset",
         F.when(F.col("decodable"), F.sha2("value", 256)).alias("digest"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 import warnings
 
 from hypothesis import given, settings
@@ -60,12 +61,16 @@ ALPHABET = string.ascii_letters + string.digits + ' "\\\'xunNabfrtv01234567\n' +
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=30))
+@given(st.lists(st.lists(st.one_of(st.text(alphabet=ALPHABET, max_size=12), st.sampled_from(["\\N{", "}", "\\N{nbsp}", "\\N{Digit One}"])), max_size=4).map("".join), min_size=1, max_size=30))
 def test_repair_matches_codec(spark, values):
-    # Named \N{...} escapes are out of scope; the codec resolves them.
-    values = [v for v in values if "\\N" not in v]
-    if values:
-        assert repaired(spark, values) == [codec_repair(v) for v in values]
+    assert repaired(spark, values) == [codec_repair(v) for v in values]
+
+
+def test_named_escapes(spark):
+    names = [unicodedata.name(chr(c), "") for c in range(0x180)] + "nul,Line Feed,eol,lf,bel,BELL,shy,single-shift-2,apc,NO SUCH NAME,".split(",")
+    values = [f"a\\N{{{name}}}b" for name in names] + ["\\N{LATIN SMALL LETTER A", "\\N", "\\N{DIGIT ONE}\\N{digit two}", "\\303\\N{COPYRIGHT SIGN}"]
+    assert repaired(spark, values) == [codec_repair(v) for v in values]
+    assert repaired(spark, values[-2:]) == ["12", "é"]
 
 
 def test_clean_name_laws(spark):
