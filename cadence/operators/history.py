@@ -13,8 +13,8 @@ The history is built in four steps:
    its first state until the next version starts.
 
 Skew.  One entity may hold a large share of all events, so no step puts a
-whole entity into one task.  Steps 2 and 3 are a prefix scan in two
-levels: states are cut into time slices, flags and running totals are
+whole busy entity into one task.  Steps 2 and 3 are a prefix scan in two
+levels: the states of busy entities are cut into time slices, flags and running totals are
 computed inside each slice, and a much smaller pass over per-slice
 summaries carries the previous value and the run offset across slices.
 Step 4 works on runs, keyed by (entity, run), and uses the fact that run
@@ -24,6 +24,7 @@ next run, found by an equi-join instead of a window over the entity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +33,9 @@ from pyspark.sql.types import StringType
 
 
 OPEN_END = "9999-12-31"
-DEFAULT_SLICE = "day"
+#: An entity with more than this share of all states is cut into slices of about a quarter of it,
+#: but none with fewer states than the least.
+SHARE, LEAST_STATES = 0.001, 5000
 
 
 def _epoch() -> Column:
@@ -83,13 +86,34 @@ def null_safe_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[
     return df.select(*rest, *pairs), keys, restore
 
 
+def _slice(keyed: DataFrame, entity: Sequence[str], ts: str, share: float, least: int) -> Column:
+    """The number of a state's time slice within its entity; NULL for entities that stay whole.
+
+    Counts the states of every entity first.  At most ``1 / share`` entities
+    have that share, so what the caller gets is small at any input size.
+    """
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))
+    who = F.xxhash64(*entity)  # two entities of one hash would merely share their slices' width
+    most = max(least, keyed.count() * share)
+    sizes = keyed.select(who.alias("who"), micros.alias("t")).groupBy("who").agg(F.count("*").alias("n"), F.min("t").alias("low"), F.max("t").alias("high"))
+    spans = []
+    for busy in sizes.where((F.col("n") > most) & F.col("low").isNotNull()).collect():
+        width = (busy.high - busy.low) // math.ceil(4 * busy.n / most) + 1
+        spans += [F.lit(busy.who), F.struct(F.lit(busy.low).alias("low"), F.lit(width).alias("width"))]
+    if not spans:
+        return F.lit(None).cast("long")
+    span = F.try_element_at(F.create_map(*spans), who)
+    return F.floor((micros - span["low"]) / span["width"])
+
+
 def change_runs(
     states: DataFrame,
     partition_cols: Sequence[str],
     extras: Sequence[str],
     tracked: str,
     ts: str,
-    slice_unit: str = DEFAULT_SLICE,
+    share: float = SHARE,
+    least_states: int = LEAST_STATES,
     first_default: str = "NA",
 ) -> DataFrame:
     """Distinct states of ``(partition_cols, extras, tracked, ts)`` with
@@ -99,19 +123,20 @@ def change_runs(
     equal) the order is ``ts``, then the extras, then the tracked value,
     NULLs last; that order is total, so the result is deterministic.
 
-    Every entity is cut into time slices of ``slice_unit`` (a ``date_trunc``
-    unit), which bound the work of one task whatever an entity's size.
+    An entity with more than ``share`` of all states (and ``least_states``) is
+    cut into equal spans of time, so many that each holds about a quarter of
+    that on average.  This bounds the work of one task whatever an entity's
+    size; other entities stay whole.
     """
     order = _order(ts, extras, tracked)
     level = F.col(tracked)
 
     base = states.select(*partition_cols, *extras, tracked, ts)
     keyed, entity, restore = null_safe_keys(base, partition_cols)
-    sliced_t = F.date_trunc(slice_unit, F.col(ts))
     keyed = keyed.select(
         *entity, *extras, tracked, ts,
-        F.coalesce(sliced_t, F.lit("1970-01-01 00:00:00").cast("timestamp")).alias("_tv"),
-        sliced_t.isNull().alias("_tn"),
+        F.coalesce(_slice(keyed, entity, ts, share, least_states), F.lit(0)).alias("_tv"),
+        F.col(ts).isNull().alias("_tn"),
     )
     slice_keys = [*entity, "_tv", "_tn"]
     t_value, t_null = "_tv", "_tn"

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.session import run_folder, time_limit
+from cadence.session import remove_folder, run_folder, time_limit
 from cadence.sources.tables import file_inventory
 
 AS_OF = dt.datetime(2024, 4, 4, 0, 0, 0)
@@ -126,6 +126,12 @@ def partition_file_stats(spark: SparkSession, location: str, partition_cols: Seq
     )
 
 
+def _listing(spark: SparkSession, location: str) -> tuple:
+    """A digest of the data files under a location: paths, sizes and times."""
+    files = file_inventory(spark, location)
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first())
+
+
 def compact_table(
     spark: SparkSession,
     table: str,
@@ -141,7 +147,9 @@ def compact_table(
     output files, so no partition ends with more files than before.  Rows
     are assigned to files by a hash of the row and its input split, so a
     retried task writes the same rows.  Refuses while a streaming query in
-    this session writes to the table.
+    this session writes to the table.  Writers elsewhere are noticed by their
+    files: if the listing changes during the rewrite, the copy is dropped, the
+    table stays as it is, and an error says so.
     """
     location = table_location(spark, table)
     busy = _writers_of(spark, location)
@@ -149,6 +157,7 @@ def compact_table(
         raise RuntimeError(f"{table} is being written by {busy}; compact after they stop")
     target = new_location or f"{location.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
 
+    listed = _listing(spark, location)
     stats = partition_file_stats(spark, location, partition_cols)
     slots = stats.select(
         *[F.col(c).alias(f"_p_{c}") for c in partition_cols],
@@ -158,9 +167,6 @@ def compact_table(
         ).cast("int").alias("_files"),
     )
     data = spark.table(table)
-    # One row per partition value; for the lake's month/day/hour layout that
-    # is at most 12 * 31 * 24 (+ NULL) rows, and the size check confirms it.
-    slots = slots
     cond = None
     for c in partition_cols:
         part = data[c].eqNullSafe(F.col(f"_p_{c}"))
@@ -178,8 +184,16 @@ def compact_table(
     tag = uuid.uuid4().hex[:8]
     copy, old = f"{table}_compacted_{tag}", f"{table}_replaced_{tag}"
     laid_out.select(*data.columns).write.partitionBy(*partition_cols).option("path", target).saveAsTable(copy)
+    if _listing(spark, location) != listed:
+        spark.sql(f"DROP TABLE {copy}")
+        remove_folder(spark, target)
+        raise RuntimeError(f"{table} was written to during its compaction; it is unchanged, run again")
     spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {copy} RENAME TO {table}")
+    try:
+        spark.sql(f"ALTER TABLE {copy} RENAME TO {table}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
+        raise
     return target
 
 

@@ -6,8 +6,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from cadence.operators.history import change_runs
+from pyspark.sql import functions as F
+
+from cadence.operators.history import _slice, change_runs
 from cadence.plans import models
+from tests.conftest import data_dir
 from tests.listens import D1, day, listen, listens_df
 
 OPEN = dt.date(9999, 12, 31)
@@ -103,17 +106,24 @@ def test_sliced_scan_matches_brute_force(spark):
     src = listens_df(spark, rows)
     df = src.withColumn("ts", src["ts"].cast("timestamp_ntz"))
     base = df.where("userId IS NOT NULL").select("userId", "firstName", "lastName", "gender", "registration", "level", "ts")
-    for unit in ("second", "minute", "day", "year"):
+    for share, least in ((0.001, 5000), (0.001, 20), (0.2, 1), (0.0001, 1)):
         got = change_runs(
             base, ["userId", "firstName", "lastName", "gender"], ["registration"], "level", "ts",
-            slice_unit=unit,
+            share=share, least_states=least,
         )
         got_rows = [
             (r.userId, r.firstName, r.lastName, r.gender, r.registration, r.level, r.ts, r.changed, r.run)
             for r in got.collect()
         ]
         want = brute_force_runs([r for r in rows if r["userId"] is not None])
-        assert sorted(got_rows, key=repr) == want, unit
+        assert sorted(got_rows, key=repr) == want, (share, least)
+
+
+def test_a_busy_account_is_spread_over_even_slices(spark):
+    listens = spark.read.parquet(f"{data_dir('sf0.1')}/skewed_listens.parquet").where("userId > 1")
+    states = listens.select("userId", F.col("ts").cast("timestamp_ntz").alias("ts"))
+    sizes = [r["count"] for r in states.groupBy("userId", _slice(states, ["userId"], "ts", 0.001, 500).alias("slice")).count().where("userId = 501 AND slice IS NOT NULL").collect()]
+    assert len(sizes) > 50 and max(sizes) < 500  # the account has some 17,000
 
 
 def test_versions_tile_time_for_ordinary_users(spark):

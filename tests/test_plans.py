@@ -50,7 +50,7 @@ def test_building_the_fact_plan_measures_nothing(spark):
 def test_history_windows_are_cut_by_time_slice(spark):
     import re
 
-    plan = plan_text(jobs.change_flags_job(spark, data_dir("sf0.001")))
+    plan = plan_text(jobs.change_flags_job(spark, data_dir("sf0.1")))
     specs = re.findall(r"windowspecdefinition\(([^)]*?)(?:,\s*[a-z_]+#\d+\s+ASC|\s+ASC)", plan)
     partitioned = [s for s in specs if "_k0" in s]
     assert partitioned, "no window over the entity keys"
