@@ -286,6 +286,7 @@ def fact_streams(
     as_of: dt.date | str,
     unknown_members: bool = False,
     matches: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per listen and combination of matching dimension rows.
 
@@ -295,6 +296,7 @@ def fact_streams(
     key is computed in place.  Unmatched lookups give NULL keys, or with
     ``unknown_members`` the unknown row's key (user and hour excepted).
     ``matches`` may carry ``user_matches(listens, users)`` computed earlier.
+    ``carry`` names listen columns, such as ``userId``, to add at the end.
     """
     view = listen_view(listens).select(
         "userId", "ts", "artist", "song", "city", "state", "lat", "lon", "userAgent"
@@ -348,6 +350,7 @@ def fact_streams(
         keys["locationKey"].alias("locationKey"),
         keys["userAgentKey"].alias("userAgentKey"),
         "ts",
+        *carry,
     )
 
 

@@ -59,6 +59,29 @@ def test_refresh_matches_the_models_and_is_repeatable(spark):
     assert _tables(spark, wh)["dim_location"] != first["dim_location"]
 
 
+def test_a_refresh_models_only_users_with_new_listens(spark):
+    path = data_dir("odd")
+    wh, whole = _warehouse(spark, path), _warehouse(spark, path)
+    codes = read_table(spark, path, "state_codes")
+    folder = run_folder(spark, "growing-lake")
+    listens = read_table(spark, path, "lake_listens")
+    late = "userId % 7 = 3 AND day(ts) % 2 = 0 OR userId IS NULL AND day(ts) % 2 = 0"  # before and between the others
+    listens.where(f"NOT coalesce({late}, false)").write.parquet(f"{folder}/listens")
+    lake = {k: LakeFolder(path, f"{v}.parquet") for k, v in LAKE.items()} | {"listen_events": LakeFolder(f"{folder}/listens")}
+    warehouse_refresh(spark, wh, lake, codes, dt.date(2024, 3, 10))
+    listens.where(late).write.mode("append").parquet(f"{folder}/listens")
+    got = warehouse_refresh(spark, wh, lake, codes, AS_OF)
+    want = warehouse_refresh(spark, whole, lake, codes, AS_OF)
+    assert_same_bag(spark_bag(got), spark_bag(want))
+    ours, theirs = _tables(spark, wh), _tables(spark, whole)
+    for name, rows in theirs.items():
+        assert_same_bag(ours[name], rows)
+    version = published_version(spark, wh.versions)
+    assert {r.userId % 7 for r in version.table(spark, "user_day_matches").select("userId").collect()} == {3}
+    warehouse_refresh(spark, wh, lake, codes, AS_OF, from_scratch=True)
+    assert _tables(spark, wh) == ours and published_version(spark, wh.versions) != version
+
+
 def test_end_to_end_rerun_changes_nothing(spark):
     path = data_dir("sf0.001")
     wh = _warehouse(spark, path)
@@ -94,7 +117,7 @@ def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark):
     with new_version(spark, root, "all") as third:
         build_models(spark, third, listens, songs, codes, AS_OF)
     assert published_version(spark, root) == third
-    assert spark_bag(first.table(spark, "fact_streams")) == rows["fact_streams"]
+    assert spark_bag(published_models(spark, first)["fact_streams"]) == rows["fact_streams"]
 
 
 def test_a_second_run_learns_who_holds_the_lock(spark, tmp_path):
