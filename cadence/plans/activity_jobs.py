@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.erase import cancelled_accounts, erase_accounts, erasure_report
-from cadence.plans import activity, ingest_audit, models
+from cadence.plans import accounts, activity, ingest_audit, models
 from cadence.session import run_folder, use_utc
 from cadence.sources.tables import read_table
 
@@ -45,6 +45,22 @@ def churn_risk_job(spark: SparkSession, folder: str) -> DataFrame:
     return activity.churn_risk(_lakes(spark, folder)[0], CUTOFF)
 
 
+def identify_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views without a user, with the account of their session."""
+    listens, page_views, logins = _lakes(spark, folder)
+    return accounts.identify_visitors(page_views, listens, logins)
+
+
+def level_movements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that moved between free, paying and cancelled, or stayed, by date."""
+    return accounts.level_movements(*_lakes(spark, folder))
+
+
+def peak_listeners_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most accounts that listened at once on each date, and when."""
+    return accounts.peak_listeners(_lakes(spark, folder)[0])
+
+
 def erase_cancelled_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Erase cancelled accounts from all lakes, and count what went and what is left.
 

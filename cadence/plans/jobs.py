@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.text import clean_name
-from cadence.plans import models
+from cadence.plans import models, reports
 from cadence.session import run_concurrently, run_folder, use_utc
 from cadence.sources.tables import read_table
 
@@ -185,14 +185,33 @@ def fact_streams_unknown_members_job(spark: SparkSession, folder: str) -> DataFr
     return _fact(spark, folder, "fact_unknown", unknown_members=True)[0]
 
 
-def wide_streams_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide reporting view over the fact table and all dimensions."""
-    fact, dims, out = _fact(spark, folder, "wide_streams", calendar=True)
+def _wide(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, dict[str, DataFrame], str]:
+    fact, dims, out = _fact(spark, folder, job, calendar=True)
     fact = materialize(fact, f"{out}/fact_streams")
-    return models.wide_streams(
+    wide = models.wide_streams(
         fact, dims["dim_users"], dims["dim_artists"], dims["dim_songs"], dims["dim_location"],
         dims["dim_datetime"], dims["dim_user_agents"],
     )
+    return wide, dims, out
+
+
+def wide_streams_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide reporting view over the fact table and all dimensions."""
+    return _wide(spark, folder, "wide_streams")[0]
+
+
+def dashboard_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily plays and listeners of the wide view with every subtotal."""
+    return reports.dashboard_totals(_wide(spark, folder, "dashboard")[0])
+
+
+def report_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's listens the wide view holds, and why others are missing."""
+    wide, dims, out = _wide(spark, folder, "coverage")
+    return reports.report_coverage(
+        _listens(spark, folder), spark.read.parquet(f"{out}/user_matches"), dims["dim_artists"], dims["dim_songs"],
+        dims["dim_location"], dims["dim_user_agents"], wide, AS_OF,
+    )
 
 
 def dim_datetime_job(spark: SparkSession, folder: str) -> DataFrame:
