@@ -8,12 +8,18 @@ from cadence.llm.shared import saved
 
 SHINGLE = 5
 #: Documents are probed at every STRIDE-th word. A window that is similar enough to an item of at
-#: least LEAST_WORDS words shares a run of more shingles than that with it.
+#: least LONG_WORDS words shares a run of more shingles than that with it. For shorter items, every
+#: word is probed.
 STRIDE = 4
-LEAST_WORDS = 8
-#: Largest Hamming distance of two 64-bit fingerprints, and the blocks that then must agree in one.
+LONG_WORDS = 8
+#: Largest Hamming distance of two 64-bit fingerprints. One of their BLOCKS blocks then differs in at
+#: most RADIUS // BLOCKS bits; FLIPS are the patterns that turn a block into every one that near.
 RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+BLOCKS = 4
+BLOCK_BITS = 64 // BLOCKS
+FLIPS = [flip for flip in range(2**BLOCK_BITS) if flip.bit_count() <= RADIUS // BLOCKS]
+#: Up to this many items, their blocks (about 0.1 MB an item) are broadcast.
+BROADCAST_ITEMS = 1000
 
 
 def words_of(text: Column) -> Column:
@@ -55,10 +61,30 @@ def _starts(least: float) -> Column:
             x -> sequence(greatest((x.hit - {misses} - 1) * {STRIDE} + 1, coalesce(x.before * {STRIDE} + 1, {SHINGLE} - n_words)), x.hit * {STRIDE})))""")
 
 
-def _blocks(frame: DataFrame) -> DataFrame:
-    """One row per fingerprint block; fingerprints within RADIUS agree in at least one of them."""
-    blocks = F.expr(f"transform(sequence(0, {RADIUS}), k -> shiftrightunsigned(simhash, k * {BLOCK_BITS}) & {2**BLOCK_BITS - 1})")
-    return frame.select("*", F.posexplode(blocks).alias("block", "bits"))
+def _block(fingerprint: str, k: str) -> str:
+    return f"cast(shiftrightunsigned({fingerprint}, {k} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1} AS int)"
+
+
+def near_fingerprints(windows: DataFrame, items: DataFrame, small: bool) -> DataFrame:
+    """Every pair of a window and an item of equal `n_words` whose fingerprints, `simhash` and
+    `item_simhash`, differ in at most RADIUS bits: the columns of `windows`, and `item_simhash`.
+
+    Items are listed under every block within reach of their own, so a window looks up only its own
+    blocks, and few unlike items meet it. `small` broadcasts that list.
+    """
+
+    def blocks(fingerprint: str) -> Column:
+        return F.posexplode(F.expr(f"transform(sequence(0, {BLOCKS - 1}), k -> {_block(fingerprint, 'k')})")).alias("block", "bits")
+
+    listed = items.select("n_words", "item_simhash").distinct().select("*", blocks("item_simhash"))
+    listed = listed.select("n_words", "item_simhash", "block", F.explode(F.transform(F.lit(FLIPS), lambda flip: flip.bitwiseXOR(F.col("bits")))).alias("bits"))
+    return (
+        windows.select("*", blocks("simhash")).join(listed.hint("broadcast" if small else "merge"), ["n_words", "block", "bits"])
+        .withColumn("apart", F.col("simhash").bitwiseXOR(F.col("item_simhash")))
+        .where(F.bit_count("apart") <= RADIUS)
+        .where(F.expr(f"forall(sequence(0, {BLOCKS - 1}), k -> k >= block OR bit_count({_block('apart', 'k')}) > {RADIUS // BLOCKS})"))  # each pair once
+        .select(*windows.columns, "item_simhash")
+    )
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -73,25 +99,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -
 
     Takes `doc_id` and `text`, and `item_id` and `text`. Windows have the item's number of words;
     their weighted SHINGLE-word similarity is at least `least`. Rows with a null text or id and
-    items of fewer than LEAST_WORDS words give nothing; rows that repeat an id are each searched.
+    items of fewer than SHINGLE words, which have no shingle, give nothing; rows that repeat an id are
+    each searched.
 
     A document is probed at every STRIDE-th word for shingles of any item. A window that is similar
     enough misses few of its probes, so windows are placed at every start, and only there, that has
-    hits enough for it. A window's fingerprint meets the items of its size in blocks of bits, so that
+    hits enough for it. An item of fewer than LONG_WORDS words has so few shingles that a similar
+    window begins with one of them: if there are such items, all shingles of the documents are looked
+    up for them. A window's fingerprint meets the items of its size in blocks of bits, so that
     every item within RADIUS is compared; the shingles themselves then decide. Of two windows of an
     item that share half their words or more, only the more similar is returned, or else the first.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = (
         benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), _hashed(F.col("text")).alias("item_words"))
-        .where(F.size("item_words") >= LEAST_WORDS).distinct()
-        .withColumn("n_words", F.size("item_words"))
+        .where(F.size("item_words") >= SHINGLE).distinct()
+        .withColumn("n_words", F.size("item_words")).withColumn("item_simhash", fingerprint("item_words"))
     )
+    n_items, n_short = items.agg(F.count("*"), F.count_if(F.col("n_words") < LONG_WORDS)).first()
     known = items.select("n_words", F.explode(_shingles("item_words")).alias("shingle")).distinct()
-    probes = documents.select("doc_id", _hashed(F.col("text")).alias("words")).select("doc_id", F.posexplode(_shingles("words", STRIDE)).alias("probe", "shingle"))
-    hits = probes.join(known, "shingle").groupBy("doc_id", "n_words").agg(F.array_sort(F.collect_set("probe")).alias("hits"))
-    # Hits grow with the documents, so they are never a side to broadcast.
-    places = saved(hits.select("doc_id", "n_words", _starts(least).alias("starts")).where("size(starts) > 0"), "benchmark-places").groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "starts")).alias("places"))
+
+    def hits(stride: int, searched: Column) -> DataFrame:
+        probes = documents.select("doc_id", _hashed(F.col("text")).alias("words")).select("doc_id", F.posexplode(_shingles("words", stride)).alias("probe", "shingle"))
+        return probes.join(known.where(searched), "shingle").groupBy("doc_id", "n_words").agg(F.array_sort(F.collect_set("probe")).alias("hits"))
+
+    starts = hits(STRIDE, F.col("n_words") >= LONG_WORDS).select("doc_id", "n_words", _starts(least).alias("starts")).where("size(starts) > 0")
+    if n_short:
+        starts = starts.unionByName(hits(1, F.col("n_words") < LONG_WORDS).withColumnRenamed("hits", "starts"))
+    # Places grow with the documents, so they are never a side to broadcast.
+    places = saved(starts, "benchmark-places").groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "starts")).alias("places"))
     zero = F.lit(0)
 
     def cut(words: Column) -> Column:
@@ -103,12 +139,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -
         .select("doc_id", F.explode(F.flatten(F.transform(F.array(_hashed(F.col("text"))), cut))).alias("w"))  # as an element, the words are computed once
         .select("doc_id", "w.*").withColumn("simhash", fingerprint("words"))
     )
-    items = items.withColumn("simhash", fingerprint("item_words")).withColumnRenamed("simhash", "item_simhash")
     near = (
-        _blocks(windows).join(_blocks(items.withColumn("simhash", F.col("item_simhash"))).drop("simhash"), ["n_words", "block", "bits"])
-        .withColumn("apart", F.col("simhash").bitwiseXOR(F.col("item_simhash")))
-        .where(F.bit_count("apart") <= RADIUS)
-        .where(F.expr(f"forall(sequence(0, {RADIUS}), k -> k >= block OR shiftrightunsigned(apart, k * {BLOCK_BITS}) & {2**BLOCK_BITS - 1} != 0)"))  # each pair once
+        near_fingerprints(windows, items, small=n_items <= BROADCAST_ITEMS).join(items, ["n_words", "item_simhash"])
         .select("doc_id", "item_id", "start", "n_words", _shingles("words").alias("a"), _shingles("item_words").alias("b"))
     )
     found = near.withColumn("similarity", _similarity("a", "b")).where(F.col("similarity") >= least).groupBy("doc_id", "item_id", "start", "n_words").agg(F.max("similarity").alias("similarity"))
