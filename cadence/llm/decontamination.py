@@ -87,10 +87,21 @@ def near_fingerprints(windows: DataFrame, items: DataFrame, small: bool) -> Data
     )
 
 
-def _similarity(a: str, b: str) -> Column:
-    """Weighted Jaccard similarity: a shingle weighs as often as it occurs."""
-    common = f"aggregate(array_distinct(array_intersect({a}, {b})), 0, (n, x) -> n + least(size(filter({a}, y -> y = x)), size(filter({b}, y -> y = x))))"
-    return F.expr(f"{common} / (size({a}) + size({b}) - {common})")
+def _similarity(words: str, others: str) -> Column:
+    """Weighted Jaccard similarity of two texts' shingles: a shingle weighs as often as it occurs.
+
+    As elements of arrays, the shingles and their overlap are computed once and not for each use.
+    """
+
+    def times(shingles: Column, x: Column) -> Column:
+        return F.size(F.filter(shingles, lambda y: y == x))
+
+    def similarity(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        common = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(times(a, x), times(b, x)))
+        return F.transform(F.array(common), lambda c: c / (F.size(a) + F.size(b) - c))[0]
+
+    return F.transform(F.array(F.struct(_shingles(words).alias("a"), _shingles(others).alias("b"))), similarity)[0]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
@@ -141,8 +152,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -
     )
     near = (
         near_fingerprints(windows, items, small=n_items <= BROADCAST_ITEMS).join(items, ["n_words", "item_simhash"])
-        .select("doc_id", "item_id", "start", "n_words", _shingles("words").alias("a"), _shingles("item_words").alias("b"))
+        .select("doc_id", "item_id", "start", "n_words", _similarity("words", "item_words").alias("similarity"))
     )
-    found = near.withColumn("similarity", _similarity("a", "b")).where(F.col("similarity") >= least).groupBy("doc_id", "item_id", "start", "n_words").agg(F.max("similarity").alias("similarity"))
+    found = near.where(F.col("similarity") >= least).groupBy("doc_id", "item_id", "start", "n_words").agg(F.max("similarity").alias("similarity"))
     around = "PARTITION BY doc_id, item_id, n_words ORDER BY start / n_words RANGE BETWEEN 0.5D PRECEDING AND 0.5D FOLLOWING"
     return found.withColumn("best", F.expr(f"max(struct(similarity, -start)) OVER ({around})")).where("best = struct(similarity, -start)").drop("best")
