@@ -61,27 +61,34 @@ def user_sessions(listens: DataFrame, page_views: DataFrame, logins: DataFrame,
     """Visits of each user: events of all three kinds with pauses of at most ``gap``.
 
     Events are first cut into stretches inside each hour; only the stretches,
-    a few per user and hour, are then joined into visits across hours.
+    a few per user and hour, are then joined into visits across hours.  Of the
+    columns that only tell repeated rows from others, a 128-bit digest is moved.
     """
     events = None
     for kind, lake in (("listens", listens), ("page_views", page_views), ("logins", logins)):
         song = [F.col(c) if kind == "listens" else F.lit(None).cast("string") for c in ("artist", "song")]
-        rows = lake.where("userId IS NOT NULL AND ts IS NOT NULL").distinct().select(
+        # Hashes skip NULLs, so each column's NULL flag goes in as well.
+        values = [v for c in lake.columns for v in (F.col(c), F.col(c).isNull())]
+        rows = lake.where("userId IS NOT NULL AND ts IS NOT NULL").select(
             F.col("userId").cast("long").alias("userId"), "ts", F.lit(kind).alias("kind"),
             *[c.alias(n) for c, n in zip(song, ("artist", "song"), strict=True)],
+            *[F.xxhash64(F.lit(seed), *values).alias(f"digest{seed}") for seed in (0, 1)],
         )
         events = rows if events is None else events.unionByName(rows)
+    events = events.distinct().select("userId", "ts", F.date_trunc("hour", "ts").alias("hour"), "kind", "artist", "song")
     pause = F.expr(f"INTERVAL {gap}")
-    hourly = Window.partitionBy("userId", F.date_trunc("hour", "ts")).orderBy("ts")
+    hourly = Window.partitionBy("userId", "hour").orderBy("ts")
     before = F.lag("ts").over(hourly)
     opened = events.withColumn("opens", F.when(before.isNull() | (F.col("ts") > before + pause), F.col("ts")))
     # All rows of one instant take the same stretch: the frame ends with the instant's last row.
     stretched = opened.withColumn("stretch", F.max("opens").over(hourly.rangeBetween(Window.unboundedPreceding, 0)))
     counts = [F.count_if(F.col("kind") == k).alias(k) for k in ("listens", "page_views", "logins")]
-    played = stretched.groupBy("userId", "stretch", "artist", "song").agg(F.max("ts").alias("last"), *counts)
+    # A stretch lies in one hour: grouped by the hour too, its events are together already.
+    stretch = ("userId", "hour", "stretch")
+    played = stretched.groupBy(*stretch, "artist", "song").agg(F.max("ts").alias("last"), *counts)
 
     by_user = Window.partitionBy("userId").orderBy("stretch")
-    stretches = played.groupBy("userId", "stretch").agg(F.max("last").alias("last"))
+    stretches = stretched.groupBy(*stretch).agg(F.max("ts").alias("last"))
     previous = F.lag("last").over(by_user)
     starts = stretches.select(
         "userId", "stretch",

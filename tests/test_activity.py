@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from cadence.operators.erase import cancelled_accounts
+from cadence.plans import activity
 from cadence.plans import activity_jobs as jobs
 from cadence.sources.tables import read_table
 from tests.conftest import data_dir
+from tests.listens import day, listen, listens_df
 
 FOLDERS = ("odd", "sf0.001")
 LAKES = ("lake_listens", "lake_page_views", "lake_auth")
@@ -149,3 +151,10 @@ def test_skewed_account_has_the_rows_it_has_alone(spark, tmp_path):
     alone.write.parquet(str(tmp_path / "skewed_listens.parquet"))
     whole = jobs.dim_users_skewed_account_job(spark, data_dir("sf0.001")).where(f"userId = {busy}")
     assert Counter(whole.collect()) == Counter(jobs.dim_users_skewed_account_job(spark, str(tmp_path)).where(f"userId = {busy}").collect())
+
+
+def test_visits_count_rows_that_differ_in_one_missing_value(spark):
+    rows = [listen(1, "free", day(1), city=None, state="A"), listen(1, "free", day(1), city="A", state=None)]
+    listens = listens_df(spark, rows + rows)
+    (visit,) = activity.user_sessions(listens, listens.where("false"), listens.where("false")).collect()
+    assert (visit.listens, visit.songs) == (2, 1)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from cadence.plans import jobs, models, topic_jobs
+import re
+
+from cadence.plans import activity_jobs, jobs, models, topic_jobs
 from cadence.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -48,8 +50,6 @@ def test_building_the_fact_plan_measures_nothing(spark):
 
 
 def test_history_windows_are_cut_by_time_slice(spark):
-    import re
-
     plan = plan_text(jobs.change_flags_job(spark, data_dir("sf0.1")))
     specs = re.findall(r"windowspecdefinition\(([^)]*?)(?:,\s*[a-z_]+#\d+\s+ASC|\s+ASC)", plan)
     partitioned = [s for s in specs if "_k0" in s]
@@ -57,3 +57,12 @@ def test_history_windows_are_cut_by_time_slice(spark):
     # The row-level windows carry the time-slice pair (_tv, _tn) besides the
     # user's key pairs; only the summary window runs per user.
     assert any("_tv" in s and "_tn" in s for s in partitioned)
+
+
+def grouped_columns(plan: str) -> list[str]:
+    return re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
+
+
+def test_visits_move_no_unneeded_columns(spark):
+    grouped = grouped_columns(plan_text(activity_jobs.user_sessions_job(spark, data_dir("sf0.001"))))
+    assert grouped and not any("userAgent" in keys for keys in grouped)
