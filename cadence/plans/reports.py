@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import clean_name
@@ -16,22 +16,26 @@ BREAKDOWN = ("state", "level", "gender")
 def dashboard_totals(wide: DataFrame) -> DataFrame:
     """Daily plays and listeners by every choice of state, level and gender.
 
-    A play is a distinct user and time.  Plays are first made distinct in each
-    group and then counted per user, so that counting listeners needs no second
-    expansion and no task holds a group's users.
+    A play is a distinct user and time.  A user's plays of a day are first counted
+    by the set of values that they have; only these few counts are then repeated
+    for every breakdown, and no task holds a group's users.
     """
-    plays = wide.select(F.to_date("timestamp").alias("day"), "userId", "timestamp", *BREAKDOWN).distinct()
+    rows = wide.select(F.to_date("timestamp").alias("day"), "userId", "timestamp", *BREAKDOWN).distinct()
+    values = F.sort_array(F.collect_list(F.struct(*BREAKDOWN))).alias("values")
+    plays = rows.repartition("day", "userId").groupBy("day", "userId", "timestamp").agg(values)
+    counted = plays.groupBy("day", "userId", "values").agg(F.count("*").alias("plays"))
     choices = [[c for i, c in enumerate(BREAKDOWN) if n >> i & 1] for n in range(2 ** len(BREAKDOWN))]
-    kept = F.array(*[
-        F.struct(
+
+    def kept(used: list[str]) -> Column:
+        """The different values of a play in the columns used, as groups."""
+        return F.array_distinct(F.transform("values", lambda v: F.struct(
             F.lit("+".join(used) or "total").alias("breakdown"),
-            *[(F.col(c) if c in used else F.lit(None).cast("string")).alias(c) for c in BREAKDOWN],
-        )
-        for used in choices
-    ])
+            *[(v[c] if c in used else F.lit(None).cast("string")).alias(c) for c in BREAKDOWN],
+        )))
+
     group = ("day", "breakdown", *BREAKDOWN)
-    each = plays.select("day", "userId", "timestamp", F.inline(kept)).distinct()
-    by_user = each.groupBy(*group, "userId").agg(F.count("*").alias("plays"))
+    each = counted.select("day", "userId", "plays", F.inline(F.flatten(F.array(*map(kept, choices)))))
+    by_user = each.groupBy(*group, "userId").agg(F.sum("plays").alias("plays"))
     return by_user.groupBy(*group).agg(F.sum("plays").alias("plays"), F.count("userId").alias("listeners"))
 
 

@@ -66,3 +66,9 @@ def grouped_columns(plan: str) -> list[str]:
 def test_visits_move_no_unneeded_columns(spark):
     grouped = grouped_columns(plan_text(activity_jobs.user_sessions_job(spark, data_dir("sf0.001"))))
     assert grouped and not any("userAgent" in keys for keys in grouped)
+
+
+def test_dashboard_repeats_counts_and_not_plays(spark):
+    grouped = grouped_columns(plan_text(jobs.dashboard_totals_job(spark, data_dir("sf0.001"))))
+    by_breakdown = [keys for keys in grouped if "breakdown" in keys]
+    assert by_breakdown and not any("timestamp" in keys for keys in by_breakdown)
