@@ -72,3 +72,13 @@ def test_dashboard_repeats_counts_and_not_plays(spark):
     grouped = grouped_columns(plan_text(jobs.dashboard_totals_job(spark, data_dir("sf0.001"))))
     by_breakdown = [keys for keys in grouped if "breakdown" in keys]
     assert by_breakdown and not any("timestamp" in keys for keys in by_breakdown)
+
+
+def test_songs_multiply_rows_after_the_other_large_joins(spark):
+    # The outermost join comes first in the text.
+    def keys(df) -> str:
+        return " ".join(re.findall(r"Join \[.*", plan_text(df)))
+
+    fact, wide = keys(jobs.fact_streams_job(spark, data_dir("sf0.001"))), keys(jobs.wide_streams_job(spark, data_dir("sf0.001")))
+    assert fact.index("_s_title") < fact.index("_l_city") < fact.index("_u_agent")
+    assert wide.index("_s_key") < wide.index("_l_key") < wide.index("_u_key")
