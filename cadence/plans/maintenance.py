@@ -12,6 +12,7 @@ For Iceberg tables the same decisions are what ``rewrite_data_files`` and
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -25,6 +26,7 @@ AS_OF = dt.datetime(2024, 4, 4, 0, 0, 0)
 MAX_AGE = dt.timedelta(days=7)
 RETAIN_LAST = 1
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+TASK_BYTES = 16 * 1024 * 1024
 STEP_LIMIT_SECONDS = 3600
 
 
@@ -127,9 +129,19 @@ def partition_file_stats(spark: SparkSession, location: str, partition_cols: Seq
 
 
 def _listing(spark: SparkSession, location: str) -> tuple:
-    """A digest of the data files under a location: paths, sizes and times."""
+    """The bytes of the data files under a location, and a digest of them: paths, sizes and times."""
     files = file_inventory(spark, location)
-    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first())
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    return tuple(files.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*"), digest).first())
+
+
+def writing_tasks(spark: SparkSession, table_bytes: int) -> int:
+    """How many tasks should write a table of so many bytes.
+
+    The number follows the table's size, not the session's number of shuffle
+    partitions, so a task gathers no more rows of a larger table.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(table_bytes / TASK_BYTES))
 
 
 def compact_table(
@@ -171,14 +183,15 @@ def compact_table(
     for c in partition_cols:
         part = data[c].eqNullSafe(F.col(f"_p_{c}"))
         cond = part if cond is None else cond & part
-    sized = data.join(slots, cond, "left")
+    # One row per partition folder: sent to the rows, which are then moved only once.
+    sized = data.join(F.broadcast(slots), cond, "left")
     # The file of a row: a hash of the row and of the input split it was read
     # from.  Deterministic, so a retried task writes the same rows, and
     # identical rows from different splits spread over the partition's files,
     # so a group of copies cannot pile up in one task.
     row_hash = F.xxhash64(F.spark_partition_id(), *[data[c] for c in data.columns])
     slot = F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)))
-    laid_out = sized.withColumn("_slot", slot).repartition(*partition_cols, "_slot")
+    laid_out = sized.withColumn("_slot", slot).repartition(writing_tasks(spark, listed[0]), *partition_cols, "_slot")
     # The catalog keeps a location for every partition, so the copy becomes a
     # table of its own and takes over the name.
     tag = uuid.uuid4().hex[:8]
