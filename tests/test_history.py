@@ -126,6 +126,26 @@ def test_a_busy_account_is_spread_over_even_slices(spark):
     assert len(sizes) > 50 and max(sizes) < 500  # the account has some 17,000
 
 
+def test_history_reads_its_events_once(spark):
+    listens = spark.read.parquet(f"{data_dir('sf0.001')}/lake_listens.parquet")
+    plan = models.scd2_history(listens)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
+def test_versions_end_where_the_next_one_starts(spark):
+    rows = [
+        listen(9, "free", day(1)), listen(9, "free", day(2), registration=7), listen(9, None, day(3)),
+        listen(9, "paid", day(4)), listen(9, "free", day(5)), listen(9, "free", None),
+    ]
+    got = models.scd2_history(listens_df(spark, rows)).collect()
+    # Within a run, versions follow each other by registration and level, NULLs last.
+    assert {(r.registration, r.level, r.rowActivationDate, r.rowExpirationDate, r.currentRow) for r in got} == {
+        (1, "free", d(1), d(4), 0), (1, "paid", d(4), d(3), 0), (1, None, d(3), d(2), 0),
+        (7, "free", d(2), d(5), 0), (1, "free", d(5), OPEN, 1),
+    }
+    assert len(got) == 5
+
+
 def test_versions_tile_time_for_ordinary_users(spark):
     rnd = random.Random(3)
     rows = [listen(9, rnd.choice(["free", "paid"]), day(rnd.randrange(1, 20), rnd.randrange(24))) for _ in range(200)]
