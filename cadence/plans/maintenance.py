@@ -27,6 +27,7 @@ MAX_AGE = dt.timedelta(days=7)
 RETAIN_LAST = 1
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 TASK_BYTES = 16 * 1024 * 1024
+TASK_ROWS = 500_000
 STEP_LIMIT_SECONDS = 3600
 
 
@@ -135,13 +136,16 @@ def _listing(spark: SparkSession, location: str) -> tuple:
     return tuple(files.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*"), digest).first())
 
 
-def writing_tasks(spark: SparkSession, table_bytes: int) -> int:
-    """How many tasks should write a table of so many bytes.
+def writing_tasks(spark: SparkSession, table_bytes: int, table_rows: int = 0) -> int:
+    """How many tasks should write a table of so many bytes and rows.
 
     The number follows the table's size, not the session's number of shuffle
-    partitions, so a task gathers no more rows of a larger table.
+    partitions, so a task gathers no more rows of a larger table.  Bytes alone
+    would not do: files of rows that resemble each other are many times smaller
+    than the rows that a task receives.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(table_bytes / TASK_BYTES))
+    sized = max(math.ceil(table_bytes / TASK_BYTES), math.ceil(table_rows / TASK_ROWS))
+    return max(spark.sparkContext.defaultParallelism, sized)
 
 
 def compact_table(
@@ -191,7 +195,8 @@ def compact_table(
     # so a group of copies cannot pile up in one task.
     row_hash = F.xxhash64(F.spark_partition_id(), *[data[c] for c in data.columns])
     slot = F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)))
-    laid_out = sized.withColumn("_slot", slot).repartition(writing_tasks(spark, listed[0]), *partition_cols, "_slot")
+    tasks = writing_tasks(spark, listed[0], data.count())
+    laid_out = sized.withColumn("_slot", slot).repartition(tasks, *partition_cols, "_slot")
     # The catalog keeps a location for every partition, so the copy becomes a
     # table of its own and takes over the name.
     tag = uuid.uuid4().hex[:8]
